@@ -92,7 +92,10 @@ def team_totals(team_fact: DataFrame) -> DataFrame:
     )
 
 
-TABLE_ORDER = [F.col("total_points").desc_nulls_last(), F.col("goal_diff").desc_nulls_last()]
+def table_order():
+    """League-table order: points, then goal difference, both descending, NULL last."""
+    return [F.col("total_points").desc_nulls_last(), F.col("goal_diff").desc_nulls_last()]
+
 TABLE_KEYS = ["total_points", "goal_diff"]
 
 
@@ -103,7 +106,7 @@ def standings(team_fact: DataFrame) -> DataFrame:
     ranked = rank_columns(
         team_totals(team_fact),
         TABLE_KEYS,
-        TABLE_ORDER,
+        table_order(),
         [F.col("team_name").asc_nulls_first()],
         rank="rank_pos",
         dense_rank="dense_rank_pos",
@@ -117,7 +120,7 @@ def standings(team_fact: DataFrame) -> DataFrame:
 def standings_rank(team_fact: DataFrame) -> DataFrame:
     """The published league table: points, goal difference and gap rank; no order."""
     ranked = rank_columns(
-        team_totals(team_fact), TABLE_KEYS, TABLE_ORDER, [F.col("team_name").asc_nulls_first()], rank="rank_pos"
+        team_totals(team_fact), TABLE_KEYS, table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos"
     )
     return ranked.select("team_name", "total_points", "goal_diff", "rank_pos")
 
@@ -227,7 +230,7 @@ def standings_resolved(mapped: DataFrame) -> DataFrame:
         F.sum(side_points(F.col("goals_for"), F.col("goals_against"))).cast("long").alias("total_points"),
         (F.sum("goals_for").cast("long") - F.sum("goals_against").cast("long")).alias("goal_diff"),
     )
-    ranked = rank_columns(totals, TABLE_KEYS, TABLE_ORDER, [F.col("team_name").asc_nulls_first()], rank="rank_pos")
+    ranked = rank_columns(totals, TABLE_KEYS, table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos")
     return ranked.select("team_name", "total_points", "goal_diff", "rank_pos").orderBy(
         "rank_pos", F.col("team_name").asc_nulls_first()
     )

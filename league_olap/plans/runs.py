@@ -126,12 +126,14 @@ def report_standings_resolved(spark: SparkSession, root: str) -> DataFrame:
     return reports.standings_resolved(matches_mapped(spark, root))
 
 
-STANDINGS_PAGE_ORDER = [F.col("rank_pos").asc(), F.col("team_name").asc_nulls_first()]
+def standings_page_order():
+    return [F.col("rank_pos").asc(), F.col("team_name").asc_nulls_first()]
+
 
 
 def page_standings(spark: SparkSession, root: str, page_no: int = 2, page_size: int = paging.PAGE_SIZE) -> DataFrame:
     """One page of the league table, as the paged standings endpoint serves it."""
-    return paging.page(report_standings(spark, root), STANDINGS_PAGE_ORDER, page_no, page_size)
+    return paging.page(report_standings(spark, root), standings_page_order(), page_no, page_size)
 
 
 # ---------------------------------------------------------------- resolver diagnostics

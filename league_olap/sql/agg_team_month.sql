@@ -1,0 +1,2 @@
+-- with: fact_matches, fact_team_matches, agg_team_month
+SELECT * FROM agg_team_month

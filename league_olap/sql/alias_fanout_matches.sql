@@ -1,0 +1,18 @@
+-- with: dim_teams
+WITH m AS (
+    SELECT DISTINCT ON (doc_id, pos) doc_id, pos, record_id, team1, team2 FROM match_feed
+),
+mapped AS (
+    SELECT m.doc_id, m.pos, m.record_id, m.team1, m.team2
+    FROM m
+    LEFT JOIN alias_feed ah ON upper(ah.sourceName) = upper(m.team1)
+    LEFT JOIN dim_teams th
+        ON th.team_name_norm = coalesce(upper(ah.canonicalName), upper(regexp_replace(m.team1, ' FC$', '')))
+    LEFT JOIN alias_feed aa ON upper(aa.sourceName) = upper(m.team2)
+    LEFT JOIN dim_teams ta
+        ON ta.team_name_norm = coalesce(upper(aa.canonicalName), upper(regexp_replace(m.team2, ' FC$', '')))
+)
+SELECT doc_id, pos, record_id, team1 AS home_team, team2 AS away_team, count(*) AS copies
+FROM mapped
+GROUP BY doc_id, pos, record_id, team1, team2
+HAVING count(*) > 1

@@ -1,0 +1,6 @@
+-- with: dim_teams
+SELECT 'alias' AS lookup, upper(sourceName) AS join_key, count(*) AS rows
+FROM alias_feed WHERE sourceName IS NOT NULL GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_teams', team_name_norm, count(*)
+FROM dim_teams WHERE team_name_norm IS NOT NULL GROUP BY 2 HAVING count(*) > 1

@@ -1,0 +1,7 @@
+mapped_resolution AS (
+    SELECT n.raw_name, d.teamApiId AS team_api_id, d.teamLongName AS team_long_name
+    FROM feed_names n
+    LEFT JOIN alias_feed a ON upper(a.sourceName) = upper(n.raw_name)
+    LEFT JOIN dim_teams d
+        ON d.team_name_norm = coalesce(upper(a.canonicalName), upper(regexp_replace(n.raw_name, ' FC$', '')))
+)

@@ -1,0 +1,9 @@
+team_totals AS (
+    SELECT
+        team_name,
+        CAST(sum(points) AS BIGINT) AS total_points,
+        CAST(sum(goals_for) AS BIGINT) - CAST(sum(goals_against) AS BIGINT) AS goal_diff
+    FROM fact_team_matches
+    WHERE match_state = 'played'
+    GROUP BY team_name
+)

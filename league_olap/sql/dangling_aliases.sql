@@ -1,0 +1,6 @@
+-- with: dim_teams
+SELECT sourceName, canonicalName, count(*) AS alias_rows
+FROM alias_feed a
+WHERE canonicalName IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM dim_teams d WHERE d.team_name_norm = upper(a.canonicalName))
+GROUP BY sourceName, canonicalName

@@ -1,0 +1,7 @@
+-- with: fact_matches
+SELECT DISTINCT
+    match_date AS day_val,
+    CAST(year(match_date) AS INTEGER) AS year_val,
+    CAST(month(match_date) AS INTEGER) AS month_val,
+    strftime(match_date, '%Y-%m') AS year_month
+FROM fact_matches

@@ -1,0 +1,2 @@
+-- with: dim_teams
+SELECT * FROM dim_teams

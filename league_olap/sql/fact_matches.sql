@@ -1,0 +1,4 @@
+-- with: fact_matches
+SELECT round, match_date, match_time, home_team, away_team, ht_home, ht_away, ft_home, ft_away,
+       total_goals, result, match_state
+FROM fact_matches

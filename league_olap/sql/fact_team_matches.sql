@@ -1,0 +1,2 @@
+-- with: fact_matches, fact_team_matches
+SELECT * FROM fact_team_matches

@@ -1,0 +1,4 @@
+-- with: fact_matches, dim_teams, matches_mapped
+SELECT match_date, match_time, round, home_team, away_team, ht_home, ht_away, ft_home, ft_away,
+       total_goals, result, match_state, home_team_api_id, home_team_pg, away_team_api_id, away_team_pg
+FROM matches_mapped

@@ -1,0 +1,12 @@
+-- with: fact_matches, fact_team_matches, team_totals
+WITH s AS (
+SELECT
+    team_name, total_points, goal_diff,
+    CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST) AS INTEGER) AS rank_pos,
+    CAST(dense_rank() OVER (ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST) AS INTEGER) AS dense_rank_pos,
+    CAST(row_number() OVER (ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST, team_name ASC NULLS FIRST) AS INTEGER) AS row_num_pos
+FROM team_totals
+)
+SELECT * FROM s
+ORDER BY rank_pos, team_name ASC NULLS FIRST
+LIMIT 25 OFFSET 25

@@ -1,0 +1,21 @@
+-- with: fact_matches, dim_teams, matches_mapped
+WITH totals AS (
+    SELECT coalesce(home_team_pg, home_team) AS team, sum(ft_home) AS x
+    FROM matches_mapped
+    WHERE match_state = 'played' AND ft_home IS NOT NULL
+    GROUP BY 1
+),
+ranked AS (
+    SELECT x, row_number() OVER (ORDER BY x) AS rn, count(*) OVER () AS n FROM totals
+)
+SELECT
+    CAST(round(CAST(avg(x) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS avg_goals,
+    CAST(min(CASE WHEN rn = greatest(1, ceil(0.5 * n)) THEN x END) AS BIGINT) AS median_goals,
+    CAST(min(x) AS BIGINT) AS min_goals,
+    CAST(max(x) AS BIGINT) AS max_goals,
+    CAST(min(CASE WHEN rn = greatest(1, ceil(0.25 * n)) THEN x END) AS BIGINT) AS p25,
+    CAST(min(CASE WHEN rn = greatest(1, ceil(0.5 * n)) THEN x END) AS BIGINT) AS p50,
+    CAST(min(CASE WHEN rn = greatest(1, ceil(0.75 * n)) THEN x END) AS BIGINT) AS p75,
+    CAST(round(CAST(stddev_samp(x) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS stddev_goals,
+    CAST(round(CAST(var_samp(x) AS DECIMAL(38, 10)), 2) AS DOUBLE) AS variance_goals
+FROM ranked

@@ -1,0 +1,5 @@
+-- with: fact_matches, fact_team_matches, agg_team_month
+SELECT year_val, month_val, CAST(sum(goals_for) AS BIGINT) AS goals_for
+FROM agg_team_month
+GROUP BY year_val, month_val
+ORDER BY 1 ASC NULLS FIRST, 2 ASC NULLS FIRST

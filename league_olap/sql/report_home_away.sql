@@ -1,0 +1,11 @@
+-- with: fact_matches, fact_team_matches
+SELECT
+    CASE WHEN venue = 'HOME' THEN 'HOME_STATS' ELSE 'AWAY_STATS' END AS venue_type,
+    team_name,
+    CAST(sum(points) AS BIGINT) AS total_points,
+    CAST(sum(goals_for) AS BIGINT) AS total_goals_for,
+    CAST(sum(goals_against) AS BIGINT) AS total_goals_against
+FROM fact_team_matches
+WHERE match_state = 'played'
+GROUP BY 1, 2
+ORDER BY 1 ASC, 3 DESC NULLS LAST, 2 ASC NULLS FIRST

@@ -1,0 +1,12 @@
+-- with: fact_matches, fact_team_matches
+SELECT
+    team_name,
+    CAST(sum(CASE WHEN month(match_date) = 8 THEN points END) AS BIGINT) AS m8,
+    CAST(sum(CASE WHEN month(match_date) = 9 THEN points END) AS BIGINT) AS m9,
+    CAST(sum(CASE WHEN month(match_date) = 10 THEN points END) AS BIGINT) AS m10,
+    CAST(sum(CASE WHEN month(match_date) = 11 THEN points END) AS BIGINT) AS m11,
+    CAST(sum(CASE WHEN month(match_date) = 12 THEN points END) AS BIGINT) AS m12
+FROM fact_team_matches
+WHERE match_state = 'played' AND year(match_date) = 2025
+GROUP BY team_name
+ORDER BY team_name ASC NULLS FIRST

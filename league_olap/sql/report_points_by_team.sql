@@ -1,0 +1,6 @@
+-- with: fact_matches, fact_team_matches
+SELECT team_name, CAST(sum(points) AS BIGINT) AS total_points
+FROM fact_team_matches
+WHERE match_state = 'played'
+GROUP BY team_name
+ORDER BY total_points DESC

@@ -1,0 +1,5 @@
+-- with: fact_matches, fact_team_matches, agg_team_month
+SELECT team_name, year_val, month_val, CAST(sum(points) AS BIGINT) AS total_points
+FROM agg_team_month
+GROUP BY GROUPING SETS ((team_name, year_val, month_val), (team_name), ())
+ORDER BY 1 ASC NULLS FIRST, 2 ASC NULLS FIRST, 3 ASC NULLS FIRST

@@ -1,0 +1,11 @@
+-- with: fact_matches
+SELECT
+    f.round,
+    CASE WHEN GROUPING(f.result) = 1 THEN 'ALL_RESULTS' ELSE f.result END AS result,
+    count(*) AS no_matches,
+    CAST(sum(f.total_goals) AS BIGINT) AS total_goals
+FROM fact_matches f
+JOIN (SELECT DISTINCT round FROM match_feed) r ON f.round = r.round
+WHERE f.match_state = 'played'
+GROUP BY CUBE (f.round, f.result)
+ORDER BY 1 ASC NULLS FIRST, 2 ASC NULLS FIRST

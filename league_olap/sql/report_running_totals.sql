@@ -1,0 +1,13 @@
+-- with: fact_matches, fact_team_matches
+SELECT
+    team_name, match_date, points, goals_for,
+    CAST(sum(points) OVER w AS BIGINT) AS running_points,
+    CAST(sum(goals_for) OVER w AS BIGINT) AS running_goals_for
+FROM fact_team_matches
+WHERE match_state = 'played'
+WINDOW w AS (
+    PARTITION BY team_name
+    ORDER BY match_date ASC NULLS FIRST, points ASC NULLS FIRST, goals_for ASC NULLS FIRST
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW
+)
+ORDER BY team_name ASC NULLS FIRST, match_date ASC NULLS FIRST

@@ -1,0 +1,21 @@
+-- with: fact_matches, dim_teams, matches_mapped
+WITH sides AS (
+    SELECT coalesce(home_team_pg, home_team) AS team_name, ft_home AS gf, ft_away AS ga
+    FROM matches_mapped WHERE match_state = 'played'
+    UNION ALL
+    SELECT coalesce(away_team_pg, away_team), ft_away, ft_home
+    FROM matches_mapped WHERE match_state = 'played'
+),
+totals AS (
+    SELECT
+        team_name,
+        CAST(sum(CASE WHEN gf IS NULL OR ga IS NULL THEN 0 WHEN gf > ga THEN 3 WHEN gf = ga THEN 1 ELSE 0 END) AS BIGINT) AS total_points,
+        CAST(sum(gf) AS BIGINT) - CAST(sum(ga) AS BIGINT) AS goal_diff
+    FROM sides
+    GROUP BY team_name
+)
+SELECT
+    team_name, total_points, goal_diff,
+    CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST) AS INTEGER) AS rank_pos
+FROM totals
+ORDER BY rank_pos, team_name ASC NULLS FIRST

@@ -1,0 +1,2 @@
+-- with: dim_teams, feed_names, mapped_resolution
+SELECT DISTINCT raw_name, team_api_id, team_long_name FROM mapped_resolution

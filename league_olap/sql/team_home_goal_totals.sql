@@ -1,0 +1,5 @@
+-- with: fact_matches, dim_teams, matches_mapped
+SELECT coalesce(home_team_pg, home_team) AS team_name_pg, CAST(sum(ft_home) AS BIGINT) AS total_goals_home
+FROM matches_mapped
+WHERE match_state = 'played' AND ft_home IS NOT NULL
+GROUP BY coalesce(home_team_pg, home_team)

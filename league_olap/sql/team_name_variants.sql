@@ -1,0 +1,9 @@
+-- with: fact_matches, dim_teams, matches_mapped
+SELECT team_api_id, raw_name, count(*) AS appearances
+FROM (
+    SELECT home_team_api_id AS team_api_id, home_team AS raw_name FROM matches_mapped
+    UNION ALL
+    SELECT away_team_api_id, away_team FROM matches_mapped
+) s
+WHERE team_api_id IS NOT NULL AND raw_name IS NOT NULL
+GROUP BY team_api_id, raw_name

@@ -1,0 +1,4 @@
+-- with: dim_teams, feed_names, mapped_resolution
+SELECT u.raw_name,
+    (SELECT count(*) FROM match_feed WHERE team1 = u.raw_name) + (SELECT count(*) FROM match_feed WHERE team2 = u.raw_name) AS appearances
+FROM (SELECT DISTINCT raw_name FROM mapped_resolution WHERE team_api_id IS NULL) u
