@@ -37,77 +37,130 @@ def _write_all(spark: SparkSession, folder: str, datasets: list[tuple[str, Calla
 
 # ---------------------------------------------------------------- star schema
 
+MODEL_NAMES = (
+    "dim_calendar", "dim_teams", "dim_round", "fact_matches", "fact_team_matches", "agg_team_month",
+    "matches_mapped_direct", "matches_mapped",
+)
+
+
+class StarSchema:
+    """The model datasets, either derived lazily from one snapshot of the feeds or read
+    from the folder that ``build_star_schema`` wrote. Reports and publishers take a
+    StarSchema, so a refresh after a build reads the written tables instead of deriving
+    the facts again."""
+
+    def __init__(self, frames: Callable[[str], DataFrame]):
+        self._frames = frames
+        self._cache: dict[str, DataFrame] = {}
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_") or name not in MODEL_NAMES:
+            raise AttributeError(name)
+        if name not in self._cache:
+            self._cache[name] = self._frames(name)
+        return self._cache[name]
+
+    @classmethod
+    def from_feeds(cls, snap: catalog.Snapshot) -> "StarSchema":
+        def derive(name: str) -> DataFrame:
+            s = star
+            return {
+                "dim_calendar": lambda: model.dim_calendar(snap["match_feed"]),
+                "dim_teams": lambda: model.dim_teams(snap["team_feed"]),
+                "dim_round": lambda: model.dim_round(snap["match_feed"]),
+                "fact_matches": lambda: model.fact_matches(snap["match_feed"]),
+                "fact_team_matches": lambda: model.fact_team_matches(s.fact_matches),
+                "agg_team_month": lambda: model.agg_team_month(s.fact_team_matches),
+                "matches_mapped_direct": lambda: model.matches_mapped_direct(
+                    snap["match_feed"], snap["alias_feed"], snap["team_feed"]
+                ),
+                "matches_mapped": lambda: model.matches_mapped(s.fact_matches, snap["alias_feed"], s.dim_teams),
+            }[name]()
+
+        star = cls(derive)
+        return star
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> "StarSchema":
+        return cls(lambda name: spark.read.parquet(posixpath.join(folder, name)))
+
 
 def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the three dimensions, both facts, the team-month aggregate and both mapped
-    match sets; facts and dimensions first, then what is built from their files."""
+    match sets. Dimensions and the match fact come first; the datasets built on them
+    read their written files, so every dataset derives from the same snapshot."""
     snap = catalog.Snapshot(spark, root)
     out = target or _dir(spark, root, "model")
-
-    def written(name: str) -> DataFrame:
-        return spark.read.parquet(posixpath.join(out, name))
-
+    derived = StarSchema.from_feeds(snap)
+    written = StarSchema.from_folder(spark, out)
     return _write_all(
         spark,
         out,
         [
-            ("dim_calendar", lambda: model.dim_calendar(snap["match_feed"])),
-            ("dim_teams", lambda: model.dim_teams(snap["team_feed"])),
-            ("dim_round", lambda: model.dim_round(snap["match_feed"])),
-            ("fact_matches", lambda: model.fact_matches(snap["match_feed"])),
-            ("fact_team_matches", lambda: model.fact_team_matches(written("fact_matches"))),
-            ("agg_team_month", lambda: model.agg_team_month(written("fact_team_matches"))),
-            (
-                "matches_mapped_direct",
-                lambda: model.matches_mapped_direct(snap["match_feed"], snap["alias_feed"], snap["team_feed"]),
-            ),
-            ("matches_mapped", lambda: model.matches_mapped(written("fact_matches"), snap["alias_feed"], written("dim_teams"))),
+            ("dim_calendar", lambda: derived.dim_calendar),
+            ("dim_teams", lambda: derived.dim_teams),
+            ("dim_round", lambda: derived.dim_round),
+            ("fact_matches", lambda: derived.fact_matches),
+            ("fact_team_matches", lambda: model.fact_team_matches(written.fact_matches)),
+            ("agg_team_month", lambda: model.agg_team_month(written.fact_team_matches)),
+            ("matches_mapped_direct", lambda: derived.matches_mapped_direct),
+            ("matches_mapped", lambda: model.matches_mapped(written.fact_matches, snap["alias_feed"], written.dim_teams)),
         ],
     )
 
 
-def refresh_analytic_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Run the seven analytical reports over one snapshot of the feeds and write each."""
-    snap = catalog.Snapshot(spark, root)
-    out = target or _dir(spark, root, "reports")
-    fact = model.fact_matches(snap["match_feed"])
-    team_fact = model.fact_team_matches(fact)
-    team_month = model.agg_team_month(team_fact)
-    mapped = model.matches_mapped(fact, snap["alias_feed"], model.dim_teams(snap["team_feed"]))
+REPORT_NAMES = (
+    "report_round_result_cube", "report_points_subtotals", "report_monthly_pivot", "report_home_away",
+    "report_standings", "report_running_totals", "report_goal_distribution",
+)
+
+
+def write_reports(spark: SparkSession, star: StarSchema, out: str) -> DataFrame:
+    """Write the seven analytical reports of a star schema under ``out``."""
     return _write_all(
         spark,
         out,
         [
-            ("report_round_result_cube", lambda: reports.round_result_cube(fact, model.dim_round(snap["match_feed"]))),
-            ("report_points_subtotals", lambda: reports.points_subtotals(team_month)),
-            ("report_monthly_pivot", lambda: reports.monthly_points(team_fact)),
-            ("report_home_away", lambda: reports.venue_split(team_fact)),
-            ("report_standings", lambda: reports.standings(team_fact)),
-            ("report_running_totals", lambda: reports.season_progress(team_fact)),
-            ("report_goal_distribution", lambda: reports.goal_distribution(reports.team_home_goal_totals(mapped))),
+            ("report_round_result_cube", lambda: reports.round_result_cube(star.fact_matches, star.dim_round)),
+            ("report_points_subtotals", lambda: reports.points_subtotals(star.agg_team_month)),
+            ("report_monthly_pivot", lambda: reports.monthly_points(star.fact_team_matches)),
+            ("report_home_away", lambda: reports.venue_split(star.fact_team_matches)),
+            ("report_standings", lambda: reports.standings(star.fact_team_matches)),
+            ("report_running_totals", lambda: reports.season_progress(star.fact_team_matches)),
+            ("report_goal_distribution", lambda: reports.goal_distribution(reports.team_home_goal_totals(star.matches_mapped))),
         ],
     )
 
 
-def publish_dashboard_datasets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write the two grids and the two chart series of the dashboard."""
-    snap = catalog.Snapshot(spark, root)
-    out = target or _dir(spark, root, "dashboard")
-    fact = model.fact_matches(snap["match_feed"])
-    team_fact = model.fact_team_matches(fact)
-    mapped = model.matches_mapped(fact, snap["alias_feed"], model.dim_teams(snap["team_feed"]))
+def refresh_analytic_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run the seven analytical reports over one snapshot of the feeds and write each."""
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return write_reports(spark, star, target or _dir(spark, root, "reports"))
+
+
+DASHBOARD_NAMES = ("report_matches_grid", "report_team_matches_grid", "report_points_by_team", "report_goals_by_month")
+
+
+def write_dashboard(spark: SparkSession, star: StarSchema, out: str) -> DataFrame:
+    """Write the two grids and the two chart series of a star schema under ``out``."""
     return _write_all(
         spark,
         out,
         [
-            ("report_matches_grid", lambda: reports.matches_grid(mapped)),
-            ("report_team_matches_grid", lambda: reports.team_matches_grid(team_fact)),
-            ("report_points_by_team", lambda: reports.points_by_team(team_fact)),
-            ("report_goals_by_month", lambda: reports.goals_by_month(model.agg_team_month(team_fact))),
+            ("report_matches_grid", lambda: reports.matches_grid(star.matches_mapped)),
+            ("report_team_matches_grid", lambda: reports.team_matches_grid(star.fact_team_matches)),
+            ("report_points_by_team", lambda: reports.points_by_team(star.fact_team_matches)),
+            ("report_goals_by_month", lambda: reports.goals_by_month(star.agg_team_month)),
         ],
     )
 
 
+def publish_dashboard_datasets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the two grids and the two chart series of the dashboard."""
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return write_dashboard(spark, star, target or _dir(spark, root, "dashboard"))
+
+
 # ---------------------------------------------------------------- publishing
 
 
@@ -119,44 +172,63 @@ def _publish(df: DataFrame, order, target: str) -> DataFrame:
     return sinks.replace_table(paging.json_pages(df, order), target).select("page_no", "doc")
 
 
-def publish_model_views(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """The four published model datasets under their public aliases, as paged JSON in a
-    folder split by dataset."""
-    snap = catalog.Snapshot(spark, root)
-    out = target or _dir(spark, root, "published", "model_views")
-    fact = model.fact_matches(snap["match_feed"])
-    team_fact = model.fact_team_matches(fact)
-    datasets = {
-        "fb_fact_matches": fact,
-        "fb_fact_team_matches": team_fact,
-        "fb_matches_mapped": model.matches_mapped(fact, snap["alias_feed"], model.dim_teams(snap["team_feed"])),
-        "fb_agg_team_month": model.agg_team_month(team_fact),
-    }
+PUBLIC_ALIASES = {
+    "fact_matches": "fb_fact_matches",
+    "fact_team_matches": "fb_fact_team_matches",
+    "matches_mapped": "fb_matches_mapped",
+    "agg_team_month": "fb_agg_team_month",
+}
+
+
+def write_model_view_pages(spark: SparkSession, star: StarSchema, out: str) -> DataFrame:
+    """Page each published dataset separately (rows ordered by all columns, NULL
+    first) and write the pages under one folder per public alias."""
     pages = None
-    for name, df in datasets.items():
-        p = paging.json_pages(df, _all_columns(df)).select(F.lit(name).alias("dataset"), "page_no", "doc")
+    for name, alias in PUBLIC_ALIASES.items():
+        df = getattr(star, name)
+        p = paging.json_pages(df, _all_columns(df)).select(F.lit(alias).alias("dataset"), "page_no", "doc")
         pages = p if pages is None else pages.unionByName(p)
     sinks.replace_table(pages, out, partition_by=("dataset",))
     return spark.read.parquet(out).select("dataset", "page_no", "doc")
 
 
+def publish_model_views(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The four published model datasets under their public aliases, as paged JSON in a
+    folder split by dataset."""
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return write_model_view_pages(spark, star, target or _dir(spark, root, "published", "model_views"))
+
+
+def matches_collection(star: StarSchema, target: str) -> DataFrame:
+    mapped = star.matches_mapped
+    return _publish(mapped, _all_columns(mapped), target)
+
+
+def team_month_collection(star: StarSchema, target: str) -> DataFrame:
+    order = [F.col(c).asc_nulls_first() for c in ("team_name", "year_val", "month_val")]
+    return _publish(star.agg_team_month, order, target)
+
+
+def standings_collection(star: StarSchema, target: str) -> DataFrame:
+    return _publish(reports.standings_rank(star.fact_team_matches), runs.standings_page_order(), target)
+
+
 def publish_matches_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every mapped match, scheduled ones included, as paged JSON documents."""
-    mapped = runs.matches_mapped(spark, root)
-    return _publish(mapped, _all_columns(mapped), target or _dir(spark, root, "published", "matches"))
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return matches_collection(star, target or _dir(spark, root, "published", "matches"))
 
 
 def publish_team_month_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Every row of the team-month aggregate as paged JSON documents."""
-    team_month = runs.agg_team_month(spark, root)
-    order = [F.col(c).asc_nulls_first() for c in ("team_name", "year_val", "month_val")]
-    return _publish(team_month, order, target or _dir(spark, root, "published", "team_month"))
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return team_month_collection(star, target or _dir(spark, root, "published", "team_month"))
 
 
 def publish_standings_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The ranked league table as paged JSON documents."""
-    table = runs.report_standings_rank(spark, root)
-    return _publish(table, runs.standings_page_order(), target or _dir(spark, root, "published", "team_standings"))
+    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    return standings_collection(star, target or _dir(spark, root, "published", "team_standings"))
 
 
 # ---------------------------------------------------------------- SQL access
@@ -166,12 +238,6 @@ VIEW_ORDER = (
     "dim_calendar", "dim_teams", "dim_round", "fact_matches", "fact_team_matches", "agg_team_month",
     "matches_mapped_direct", "matches_mapped",
 )
-PUBLIC_ALIASES = {
-    "fact_matches": "fb_fact_matches",
-    "fact_team_matches": "fb_fact_team_matches",
-    "matches_mapped": "fb_matches_mapped",
-    "agg_team_month": "fb_agg_team_month",
-}
 
 
 def register_views(spark: SparkSession, root: str) -> list[str]:
@@ -267,23 +333,30 @@ def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -
     """Land all feeds, audit and load sources, rebuild the star schema, rerun reports
     and republish collections.
 
-    After each step a marker is written under the run's folder; a rerun of the same
-    ``run_id`` (default: today's UTC date) skips finished steps and resumes at the
-    first unfinished one. Returns (step, dataset, row_count) over everything the run
-    has written.
+    Reports and publications read the star schema that the run has written, not the
+    raw feeds. After each step a marker is written under the run's folder; a rerun of
+    the same ``run_id`` (default: today's UTC date) skips finished steps and resumes at
+    the first unfinished one. Returns (step, dataset, row_count) over everything the
+    run has written.
     """
     run_id = run_id or dt.datetime.now(dt.UTC).strftime("%Y-%m-%d")
     run_dir = _dir(spark, root, "nightly", run_id)
     base = catalog.warehouse(spark, root)
+    model_dir = posixpath.join(run_dir, "model")
+    published = posixpath.join(run_dir, "published")
 
-    def step_outputs(paths: dict[str, str]) -> Callable[[], DataFrame]:
-        return lambda: sinks.row_counts(spark, paths)
+    def star() -> StarSchema:
+        return StarSchema.from_folder(spark, model_dir)
 
-    steps: list[tuple[str, Callable[[], object], Callable[[], DataFrame]]] = [
+    def counts(paths: dict[str, str]) -> dict[str, str]:
+        return paths
+
+    feeds_dir = posixpath.join(base, "feeds")
+    steps: list[tuple[str, Callable[[], object], dict[str, str]]] = [
         (
             "land_feeds",
             lambda: runs.fetch_feed_documents(spark, root),
-            step_outputs({"feed_documents": posixpath.join(base, "landing", "feed_documents")}),
+            counts({"feed_documents": posixpath.join(base, "landing", "feed_documents")}),
         ),
         (
             "ingest_feeds",
@@ -293,65 +366,52 @@ def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -
                 runs.ingest_teams_by_path(spark, root), runs.ingest_players_by_path(spark, root),
                 runs.ingest_alias_csv(spark, root), runs.feed_document_quarantine(spark, root),
             ],
-            step_outputs({n: posixpath.join(base, "feeds", n) for n in (
+            counts({n: posixpath.join(feeds_dir, n) for n in (
                 "teams_feed", "players_feed", "alias_feed", "matches_feed", "teams_by_path", "players_by_path", "alias_csv")}),
         ),
         (
             "load_sources",
             lambda: [runs.load_team_table(spark, root), runs.load_match_table(spark, root), runs.merge_match_records(spark, root)],
-            step_outputs({
+            counts({
                 "team_table": posixpath.join(base, "tables", "team_table"),
                 "match_table": posixpath.join(base, "tables", "match_table"),
                 "match_records": posixpath.join(base, "state", "match_records"),
             }),
         ),
-        ("build_star_schema", lambda: build_star_schema(spark, root).collect(), lambda: build_star_schema_counts(spark, root)),
-        ("refresh_reports", lambda: refresh_analytic_reports(spark, root).collect(),
-         lambda: _counts_under(spark, posixpath.join(base, "reports"))),
+        (
+            "build_star_schema",
+            lambda: build_star_schema(spark, root, model_dir).collect(),
+            counts({n: posixpath.join(model_dir, n) for n in MODEL_NAMES}),
+        ),
+        (
+            "refresh_reports",
+            lambda: write_reports(spark, star(), posixpath.join(run_dir, "reports")).collect(),
+            counts({n: posixpath.join(run_dir, "reports", n) for n in REPORT_NAMES}),
+        ),
         (
             "publish",
             lambda: [
-                publish_model_views(spark, root), publish_matches_collection(spark, root),
-                publish_team_month_collection(spark, root), publish_standings_collection(spark, root),
-                publish_dashboard_datasets(spark, root).collect(),
+                write_model_view_pages(spark, star(), posixpath.join(published, "model_views")),
+                matches_collection(star(), posixpath.join(published, "matches")),
+                team_month_collection(star(), posixpath.join(published, "team_month")),
+                standings_collection(star(), posixpath.join(published, "team_standings")),
+                write_dashboard(spark, star(), posixpath.join(run_dir, "dashboard")).collect(),
             ],
-            step_outputs({
-                "matches": posixpath.join(base, "published", "matches"),
-                "team_month": posixpath.join(base, "published", "team_month"),
-                "team_standings": posixpath.join(base, "published", "team_standings"),
-                "model_views": posixpath.join(base, "published", "model_views"),
-            }),
+            counts({n: posixpath.join(published, n) for n in ("model_views", "matches", "team_month", "team_standings")}),
         ),
     ]
     summaries = []
     for name, run, outputs in steps:
         marker = _marker(run_dir, name)
-        if not sinks.exists(spark, marker):
+        finished = sinks.exists(spark, marker) and all(sinks.exists(spark, p) for p in outputs.values())
+        if not finished:
             run()
-            spark.createDataFrame([(name, dt.datetime.now(dt.UTC).replace(tzinfo=None))], "step string, finished_at timestamp_ntz").write.mode(
-                "overwrite"
-            ).parquet(marker)
-        summaries.append(outputs().select(F.lit(name).alias("step"), "dataset", "row_count"))
+            done = spark.createDataFrame(
+                [(name, dt.datetime.now(dt.UTC).replace(tzinfo=None))], "step string, finished_at timestamp_ntz"
+            )
+            done.write.mode("overwrite").parquet(marker)
+        summaries.append(sinks.row_counts(spark, outputs).select(F.lit(name).alias("step"), "dataset", "row_count"))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
-
-
-REPORT_NAMES = (
-    "report_round_result_cube", "report_points_subtotals", "report_monthly_pivot", "report_home_away",
-    "report_standings", "report_running_totals", "report_goal_distribution",
-)
-MODEL_NAMES = (
-    "dim_calendar", "dim_teams", "dim_round", "fact_matches", "fact_team_matches", "agg_team_month",
-    "matches_mapped_direct", "matches_mapped",
-)
-
-
-def build_star_schema_counts(spark: SparkSession, root: str) -> DataFrame:
-    folder = _dir(spark, root, "model")
-    return sinks.row_counts(spark, {n: posixpath.join(folder, n) for n in MODEL_NAMES})
-
-
-def _counts_under(spark: SparkSession, folder: str) -> DataFrame:
-    return sinks.row_counts(spark, {n: posixpath.join(folder, n) for n in REPORT_NAMES})
