@@ -1,0 +1,9 @@
+-- with: fact_matches, fact_team_matches, agg_team_month, dim_teams, matches_mapped, direct_mapping
+SELECT 'dim_calendar' AS dataset, (SELECT count(*) FROM (SELECT DISTINCT match_date FROM fact_matches)) AS row_count
+UNION ALL SELECT 'dim_teams', (SELECT count(*) FROM dim_teams)
+UNION ALL SELECT 'dim_round', (SELECT count(*) FROM (SELECT DISTINCT round FROM match_feed))
+UNION ALL SELECT 'fact_matches', (SELECT count(*) FROM fact_matches)
+UNION ALL SELECT 'fact_team_matches', (SELECT count(*) FROM fact_team_matches)
+UNION ALL SELECT 'agg_team_month', (SELECT count(*) FROM agg_team_month)
+UNION ALL SELECT 'matches_mapped_direct', (SELECT count(*) FROM direct_mapping)
+UNION ALL SELECT 'matches_mapped', (SELECT count(*) FROM matches_mapped)

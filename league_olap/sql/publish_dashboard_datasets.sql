@@ -1,0 +1,6 @@
+-- with: fact_matches, fact_team_matches, agg_team_month, dim_teams, matches_mapped
+SELECT 'report_matches_grid' AS dataset, (SELECT count(*) FROM matches_mapped) AS row_count
+UNION ALL SELECT 'report_team_matches_grid', (SELECT count(*) FROM fact_team_matches)
+UNION ALL SELECT 'report_points_by_team',
+    (SELECT count(*) FROM (SELECT DISTINCT team_name FROM fact_team_matches WHERE match_state = 'played'))
+UNION ALL SELECT 'report_goals_by_month', (SELECT count(*) FROM (SELECT DISTINCT year_val, month_val FROM agg_team_month))

@@ -1,0 +1,27 @@
+-- with: fact_matches, fact_team_matches, agg_team_month
+SELECT 'report_round_result_cube' AS dataset, (
+    SELECT count(*) FROM (
+        SELECT f.round, f.result
+        FROM fact_matches f JOIN (SELECT DISTINCT round FROM match_feed) r ON f.round = r.round
+        WHERE f.match_state = 'played'
+        GROUP BY CUBE (f.round, f.result)
+    )
+) AS row_count
+UNION ALL SELECT 'report_points_subtotals', (
+    SELECT count(*) FROM (
+        SELECT team_name FROM agg_team_month
+        GROUP BY GROUPING SETS ((team_name, year_val, month_val), (team_name), ())
+    )
+)
+UNION ALL SELECT 'report_monthly_pivot', (
+    SELECT count(DISTINCT coalesce(team_name, chr(0) || 'null')) FROM fact_team_matches
+    WHERE match_state = 'played' AND year(match_date) = 2025
+)
+UNION ALL SELECT 'report_home_away', (
+    SELECT count(*) FROM (SELECT DISTINCT venue, team_name FROM fact_team_matches WHERE match_state = 'played')
+)
+UNION ALL SELECT 'report_standings', (
+    SELECT count(*) FROM (SELECT DISTINCT team_name FROM fact_team_matches WHERE match_state = 'played')
+)
+UNION ALL SELECT 'report_running_totals', (SELECT count(*) FROM fact_team_matches WHERE match_state = 'played')
+UNION ALL SELECT 'report_goal_distribution', 1

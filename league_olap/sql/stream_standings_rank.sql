@@ -1,0 +1,5 @@
+-- with: fact_matches, fact_team_matches, team_totals
+SELECT
+    team_name, total_points, goal_diff,
+    CAST(rank() OVER (ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST) AS INTEGER) AS rank_pos
+FROM team_totals
