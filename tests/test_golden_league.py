@@ -9,6 +9,7 @@ from league_olap.functions import calendar_date
 from league_olap.plans import model, reports, resolver
 from tests.conftest import as_rows
 
+# A league made up for the test; the expected values are worked by hand.
 MATCH_SCHEMA = (
     "round string, date string, time string, team1 string, team2 string, "
     "score struct<ht: array<int>, ft: array<int>>"
