@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 # row's position inside its partition in the lower 33 bits.
 _ROW_BITS = 33
 
+# Copies of one row are regenerated in blocks of at most this many rows per task.
+_BLOCK_ROWS = 1 << 20
+
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -24,6 +27,32 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def spread_copies(df: DataFrame, num_partitions: int) -> DataFrame:
+    """Add ``_h`` and ``_copy`` so that (``_h``, ``_copy``) tells every row apart from the
+    other rows it equals in all columns.
+
+    Exact copies are counted first (an aggregation that Spark combines map-side), so a
+    row repeated a billion times travels as one counted row. It is then regenerated in
+    blocks of at most ``_BLOCK_ROWS`` rows, and the blocks are hash-partitioned, so no
+    task regenerates more than a block of one row. The result is deterministic: a retried
+    task produces the same rows with the same tiebreaks. NaN and -0.0 in floating-point
+    columns come back normalized, as Spark groups them.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    single = counted.where(F.col("_copies") == 1).select(*cols, F.lit(0).cast("long").alias("_copy"))
+    last_block = F.expr(f"(_copies - 1) div {_BLOCK_ROWS}")
+    blocks = (
+        counted.where(F.col("_copies") > 1)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
+        .repartition(num_partitions, F.xxhash64(*cols), F.col("_block"))
+    )
+    first = F.col("_block") * _BLOCK_ROWS
+    last = F.least(F.col("_copies"), first + _BLOCK_ROWS) - 1
+    copies = blocks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
+    return single.unionByName(copies).withColumn("_h", F.xxhash64(*cols))
+
+
 def with_ordinal(
     df: DataFrame,
     order: Sequence[Column],
@@ -31,18 +60,30 @@ def with_ordinal(
     *,
     total: str | None = None,
     num_partitions: int | None = None,
+    spread_ties: bool = True,
 ) -> DataFrame:
     """Add ``name`` = 1..N following ``order`` (rows tied on ``order`` get consecutive
     numbers in no fixed order). With ``total``, also add the row count N.
 
+    Range partitioning sends rows with equal sort keys to one partition, so by default
+    the sort key is extended by a tiebreak unique to each row (see ``spread_copies``)
+    and a hot group of tied rows or copies is split over many partitions. Callers whose
+    ``order`` is already unique per row may pass ``spread_ties=False`` to skip that
+    aggregation; the numbers are right either way.
+
     The range-partitioned rows are checkpointed to the shared checkpoint folder, so the
     counting pass and the numbering pass see the same partition boundaries, and a lost
     executor does not renumber anything.
     """
     n = _partitions(df, num_partitions)
+    keys = list(order)
+    source = df
+    if spread_ties:
+        source = spread_copies(df, n)
+        keys += [F.col("_h"), F.col("_copy")]
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        source.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_row", F.monotonically_increasing_id())
         .checkpoint()
@@ -87,7 +128,7 @@ def rank_columns(
     numbered = with_ordinal(df, [*order, *tiebreak], "_rn", num_partitions=num_partitions)
     groups = numbered.groupBy(*tie_keys).agg(F.min("_rn").alias("_rank"))
     if dense_rank:
-        groups = with_ordinal(groups, order, "_dense", num_partitions=num_partitions)
+        groups = with_ordinal(groups, order, "_dense", num_partitions=num_partitions, spread_ties=False)
     cond = [numbered[k].eqNullSafe(groups[k]) for k in tie_keys]
     joined = numbered.join(groups, cond, "inner").select(
         numbered["*"], *[c for c in ("_rank", "_dense") if c in groups.columns]

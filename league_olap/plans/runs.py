@@ -300,4 +300,4 @@ def assign_match_serial(spark: SparkSession, root: str) -> DataFrame:
 
 def json_pages_match_table(spark: SparkSession, root: str) -> DataFrame:
     """The flat match table as paged JSON collection documents in primary-key order."""
-    return paging.json_pages(_read(spark, root, "match_table"), [F.col("id").asc()])
+    return paging.json_pages(_read(spark, root, "match_table"), [F.col("id").asc()], unique_order=True)

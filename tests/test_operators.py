@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from league_olap.operators import audit, merge, olap, paging
+from league_olap.operators import audit, merge, olap, ordinal, paging
 from league_olap.operators.ordinal import rank_columns, with_ordinal
 from tests.conftest import as_rows
 
@@ -78,6 +78,32 @@ def test_ordinal_is_dense_and_ordered(spark):
     assert keys == sorted(keys)
 
 
+def test_ordinal_spreads_a_hot_group_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "_BLOCK_ROWS", 7)
+    hot = [(1, "same", 2.5)] * 400
+    tied = [(1, f"other{i}", None) for i in range(100)]
+    rest = [(i % 4, None if i % 9 == 0 else f"r{i % 13}", float(i % 3)) for i in range(150)]
+    rows = hot + tied + rest
+    df = spark.createDataFrame(rows, "k int, s string, x double").repartition(5)
+    out = with_ordinal(df, [F.col("k").asc()], "o", total="t", num_partitions=6).collect()
+    assert sorted(r.o for r in out) == list(range(1, len(rows) + 1))
+    assert {r.t for r in out} == {len(rows)}
+    assert [r.k for r in sorted(out, key=lambda r: r.o)] == sorted(r[0] for r in rows)
+    assert sorted((r.k, r.s or "", r.x if r.x is not None else -1.0) for r in out) == sorted(
+        (k, s or "", x if x is not None else -1.0) for k, s, x in rows
+    )
+    spread = ordinal.spread_copies(df, 6)
+    assert spread.count() == len(rows)
+    assert spread.select("s", "x", "_h", "_copy").distinct().count() == len(rows)
+    sizes = (
+        spread.repartitionByRange(6, "k", "_h", "_copy")
+        .groupBy(F.spark_partition_id().alias("p"))
+        .count()
+        .collect()
+    )
+    assert max(r["count"] for r in sizes) < len(hot)
+
+
 def brute_running(rows):
     by_team = {}
     for r in rows:
