@@ -25,29 +25,62 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
+BUCKET = "key_bucket"
+
+
 def upsert(
     spark: SparkSession,
     batch: DataFrame,
     target: str,
     key: str,
     order: Sequence[str],
+    *,
+    buckets: int = 256,
 ) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``target``; the latest row per key wins.
 
-    The merged state is first written to a new staging folder of this run (Spark cannot
-    overwrite a table while reading it), then replaces the target. Merging the same
-    input again leaves the same rows.
+    The table is partitioned by ``key_bucket`` = hash of the key modulo ``buckets``, so
+    a batch rewrites only the buckets its keys fall in: the ids of the touched buckets
+    (at most ``buckets`` integers) are collected, the current rows are read from those
+    bucket folders only (partition pruning), merged with the batch, written to a new
+    staging folder of this run (Spark cannot overwrite files it is reading), and then
+    swapped in with a dynamic partition overwrite that replaces only those buckets. The
+    merged rows are rebalanced by bucket before writing, so each bucket gets a few files
+    of a sensible size. A target written without buckets is merged whole and rewritten
+    bucketed. Merging the same input again leaves the same rows. Returns the table
+    without the bucket column.
     """
-    current = sinks.read_if_exists(spark, target, batch.schema)
-    combined = batch if current is None else current.unionByName(batch)
+    columns = batch.columns
+    bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    incoming = batch.withColumn(BUCKET, bucket_of)
+    schema = incoming.schema
+    overwrite = "dynamic"
+    found = sinks.read_if_exists(spark, target)
+    if found is None:
+        combined = incoming
+    elif BUCKET not in found.columns:
+        # A table written without buckets: merge all of it and rewrite it bucketed.
+        current = found.select(*columns).withColumn(BUCKET, bucket_of)
+        combined = current.unionByName(incoming)
+        overwrite = "static"
+    else:
+        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
+        current = spark.read.schema(schema).parquet(target).where(F.col(BUCKET).isin(touched))
+        combined = current.unionByName(incoming)
     merged = latest_by_key(combined, key, order)
     staging = catalog.scratch(spark, "upsert")
-    merged.write.mode("overwrite").parquet(staging)
+    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
     try:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
+        (
+            spark.read.schema(schema).parquet(staging)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", overwrite)
+            .partitionBy(BUCKET)
+            .parquet(target)
+        )
     finally:
         sinks.remove_own_folder(spark, staging)
-    return spark.read.parquet(target)
+    return spark.read.schema(schema).parquet(target).select(*columns)
 
 
 def replace_keys(

@@ -183,9 +183,38 @@ def test_latest_by_key_any_split_any_order(spark, tmp_path):
         rnd.shuffle(shuffled)
         target = str(tmp_path / f"t{seed}")
         for batch in (shuffled[:3], shuffled[3:5], shuffled[5:], shuffled):
-            merge.upsert(spark, spark.createDataFrame(batch, schema), target, "record_id", ["doc_id", "pos"])
-        assert set(as_rows(spark.read.parquet(target).collect())) == expected
-        assert spark.read.parquet(target).count() == 3
+            state = merge.upsert(
+                spark, spark.createDataFrame(batch, schema), target, "record_id", ["doc_id", "pos"], buckets=4
+            )
+        assert set(as_rows(state.collect())) == expected
+        assert state.count() == 3
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    schema = "record_id string, doc_id int, pos int, v string"
+    target = str(tmp_path / "state")
+    first = [(f"r{i}", 1, i, "old") for i in range(40)]
+    merge.upsert(spark, spark.createDataFrame(first, schema), target, "record_id", ["doc_id", "pos"], buckets=8)
+    folders = sorted(p.name for p in (tmp_path / "state").iterdir() if p.name.startswith(merge.BUCKET))
+    assert len(folders) > 2
+    before = {f: sorted(x.name for x in (tmp_path / "state" / f).iterdir()) for f in folders}
+    update = spark.createDataFrame([("r3", 2, 0, "new")], schema)
+    touched = update.select(F.pmod(F.xxhash64("record_id"), F.lit(8)).alias("b")).first().b
+    state = merge.upsert(spark, update, target, "record_id", ["doc_id", "pos"], buckets=8)
+    after = {f: sorted(x.name for x in (tmp_path / "state" / f).iterdir()) for f in folders}
+    changed = [f for f in folders if before[f] != after[f]]
+    assert changed == [f"{merge.BUCKET}={touched}"]
+    rows = {r.record_id: (r.doc_id, r.v) for r in state.collect()}
+    assert len(rows) == 40 and rows["r3"] == (2, "new") and rows["r4"] == (1, "old")
+
+
+def test_upsert_into_a_table_written_without_buckets(spark, tmp_path):
+    schema = "record_id string, doc_id int, pos int, v string"
+    target = str(tmp_path / "plain")
+    spark.createDataFrame([("a", 1, 0, "x"), ("b", 1, 1, "y")], schema).write.parquet(target)
+    batch = spark.createDataFrame([("b", 2, 0, "z"), ("c", 2, 1, None)], schema)
+    state = merge.upsert(spark, batch, target, "record_id", ["doc_id", "pos"])
+    assert sorted(as_rows(state.collect()), key=str) == sorted([("a", 1, 0, "x"), ("b", 2, 0, "z"), ("c", 2, 1, None)], key=str)
 
 
 def test_audit_counts_rows(spark):
