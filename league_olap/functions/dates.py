@@ -18,3 +18,10 @@ def calendar_date(text: Column | str) -> Column:
     """
     day = F.regexp_extract(text, _DAY_TEXT, 1)
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+
+
+def season_label(day: Column | str) -> Column:
+    """The July-to-June season of a DATE, labelled ``2024/2025``; NULL for a NULL date."""
+    d = F.col(day) if isinstance(day, str) else day
+    start = F.when(F.month(d) >= 7, F.year(d)).otherwise(F.year(d) - 1)
+    return F.concat(start.cast("string"), F.lit("/"), (start + 1).cast("string"))

@@ -6,9 +6,11 @@ of ``operators.ordinal``: no report sends the whole league table through one tas
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from league_olap.functions.dates import season_label
+
 from league_olap.operators import olap
 from league_olap.operators.mirror import mirror
 from league_olap.operators.ordinal import rank_columns
@@ -117,6 +119,25 @@ def standings(team_fact: DataFrame) -> DataFrame:
     ).orderBy("rank_pos", F.col("team_name").asc_nulls_first())
 
 
+def season_standings(team_fact: DataFrame) -> DataFrame:
+    """League table per July-to-June season by raw team name: matches played, points,
+    goals scored, goal difference and the gap rank within the season (points, then goal
+    difference, NULL last). Played rows without a date form a season of their own
+    (NULL). The rank window of a season holds one row per team, not per match."""
+    rows = played(team_fact).withColumn("season", season_label("match_date"))
+    totals = rows.groupBy("season", "team_name").agg(
+        F.count(F.lit(1)).alias("matches_played"),
+        F.sum("points").cast("long").alias("total_points"),
+        F.sum("goals_for").cast("long").alias("goals_for"),
+        (F.sum("goals_for").cast("long") - F.sum("goals_against").cast("long")).alias("goal_diff"),
+    )
+    in_season = Window.partitionBy("season").orderBy(*table_order())
+    return totals.select(
+        "season", "team_name", "matches_played", "total_points", "goals_for", "goal_diff",
+        F.rank().over(in_season).cast("int").alias("rank_pos"),
+    ).orderBy(F.col("season").asc_nulls_first(), "rank_pos", F.col("team_name").asc_nulls_first())
+
+
 def standings_rank(team_fact: DataFrame) -> DataFrame:
     """The published league table: points, goal difference and gap rank; no order."""
     ranked = rank_columns(

@@ -94,6 +94,11 @@ def report_standings_rank(spark: SparkSession, root: str) -> DataFrame:
     return reports.standings_rank(fact_team_matches(spark, root))
 
 
+def report_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League table per July-to-June season, with the gap rank inside each season."""
+    return reports.season_standings(fact_team_matches(spark, root))
+
+
 def report_running_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_progress(fact_team_matches(spark, root))
 

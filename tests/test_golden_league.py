@@ -169,3 +169,30 @@ def test_match_date_parsing(spark, text, expected):
 def test_round_numbers(spark, label, number):
     df = spark.createDataFrame([(label,)], "round string")
     assert model.dim_round(df).collect()[0].round_no == number
+
+
+def test_season_standings_boundaries(spark):
+    # Matches made up for the test: season edges, an unreadable date, a half-filled
+    # score and a scheduled match.
+    rows = [
+        ("R1", "2025-06-30", None, "A", "B", (None, [1, 0])),
+        ("R2", "2025-07-01", None, "A", "B", (None, [0, 0])),
+        ("R3", "2026-06-30", None, "B", "C", (None, [2, 1])),
+        ("R4", "not a date", None, "C", "A", (None, [3, 3])),
+        ("R5", "2025-12-01", None, "C", "A", (None, [2])),
+        ("R6", "2025-08-01", None, "A", "C", None),
+    ]
+    fact = model.fact_matches(spark.createDataFrame(rows, MATCH_SCHEMA))
+    out = reports.season_standings(model.fact_team_matches(fact))
+    assert out.columns == [
+        "season", "team_name", "matches_played", "total_points", "goals_for", "goal_diff", "rank_pos"
+    ]
+    assert as_rows(out.collect()) == [
+        (None, "A", 1, 1, 3, 0, 1),
+        (None, "C", 1, 1, 3, 0, 1),
+        ("2024/2025", "A", 1, 3, 1, 1, 1),
+        ("2024/2025", "B", 1, 0, 0, -1, 2),
+        ("2025/2026", "B", 2, 4, 2, 1, 1),
+        ("2025/2026", "A", 2, 1, 0, -2, 2),
+        ("2025/2026", "C", 2, 0, 3, 1, 3),
+    ]
