@@ -138,6 +138,40 @@ def season_standings(team_fact: DataFrame) -> DataFrame:
     ).orderBy(F.col("season").asc_nulls_first(), "rank_pos", F.col("team_name").asc_nulls_first())
 
 
+def match_table_standings(match_table: DataFrame) -> DataFrame:
+    """League table over the relational match table by raw team name, to set beside the
+    feed-based table: matches with both goals recorded count as played (3, 1, 0
+    points); matches played, points, goal difference and the gap rank (points, then
+    goal difference, NULL last)."""
+    rows = match_table.where(F.col("home_team_goal").isNotNull() & F.col("away_team_goal").isNotNull())
+    sides = mirror(
+        rows,
+        [
+            [
+                F.col("home_team").alias("team_name"),
+                F.col("home_team_goal").alias("goals_for"),
+                F.col("away_team_goal").alias("goals_against"),
+            ],
+            [
+                F.col("away_team").alias("team_name"),
+                F.col("away_team_goal").alias("goals_for"),
+                F.col("home_team_goal").alias("goals_against"),
+            ],
+        ],
+    )
+    totals = sides.groupBy("team_name").agg(
+        F.count(F.lit(1)).alias("matches_played"),
+        F.sum(side_points(F.col("goals_for"), F.col("goals_against"))).cast("long").alias("total_points"),
+        (F.sum("goals_for") - F.sum("goals_against")).cast("long").alias("goal_diff"),
+    )
+    ranked = rank_columns(
+        totals, TABLE_KEYS, table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos"
+    )
+    return ranked.select("team_name", "matches_played", "total_points", "goal_diff", "rank_pos").orderBy(
+        "rank_pos", F.col("team_name").asc_nulls_first()
+    )
+
+
 def standings_rank(team_fact: DataFrame) -> DataFrame:
     """The published league table: points, goal difference and gap rank; no order."""
     ranked = rank_columns(

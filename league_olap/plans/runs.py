@@ -99,6 +99,11 @@ def report_season_standings(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_standings(fact_team_matches(spark, root))
 
 
+def match_table_standings(spark: SparkSession, root: str) -> DataFrame:
+    """League table over the relational match table, to reconcile with the feed's."""
+    return reports.match_table_standings(_read(spark, root, "match_table"))
+
+
 def report_running_totals(spark: SparkSession, root: str) -> DataFrame:
     return reports.season_progress(fact_team_matches(spark, root))
 

@@ -196,3 +196,11 @@ def test_season_standings_boundaries(spark):
         ("2025/2026", "A", 2, 1, 0, -2, 2),
         ("2025/2026", "C", 2, 0, 3, 1, 3),
     ]
+
+
+def test_match_table_standings(spark):
+    # Relational match rows made up for the test: a missing goal and a NULL team name.
+    rows = [("A", "B", 2, 0), ("B", "A", 1, 1), ("C", "A", None, 3), (None, "C", 0, 1), ("A", "C", 0, 0)]
+    table = spark.createDataFrame(rows, "home_team string, away_team string, home_team_goal bigint, away_team_goal bigint")
+    out = reports.match_table_standings(table)
+    assert as_rows(out.collect()) == [("A", 3, 5, 2, 1), ("C", 2, 4, 1, 2), ("B", 2, 1, -2, 3), (None, 1, 0, -1, 4)]
