@@ -25,3 +25,20 @@ def season_label(day: Column | str) -> Column:
     d = F.col(day) if isinstance(day, str) else day
     start = F.when(F.month(d) >= 7, F.year(d)).otherwise(F.year(d) - 1)
     return F.concat(start.cast("string"), F.lit("/"), (start + 1).cast("string"))
+
+
+# Birthdays in the players feed: yyyy-MM-dd, optionally with a HH:mm:ss time, or
+# dd/MM/yyyy.
+_ISO_BIRTHDAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_DAY_FIRST_BIRTHDAY = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+
+
+def feed_birthday(text: Column | str) -> Column:
+    """Birthday text of the players feed as a DATE; other shapes and impossible dates or
+    times give NULL."""
+    t = F.col(text) if isinstance(text, str) else text
+    return (
+        F.when(t.rlike(_ISO_BIRTHDAY) & (F.length(t) == 10), F.try_to_date(t, "yyyy-MM-dd"))
+        .when(t.rlike(_ISO_BIRTHDAY), F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss"))))
+        .when(t.rlike(_DAY_FIRST_BIRTHDAY), F.try_to_date(t, "dd/MM/yyyy"))
+    )

@@ -16,6 +16,7 @@ from league_olap import catalog, schemas
 from league_olap.operators import audit as audit_ops
 from league_olap.operators import merge as merge_ops
 from league_olap.operators import paging, sinks
+from league_olap.functions import feed_birthday
 from league_olap.operators.ordinal import with_ordinal
 from league_olap.plans import model, reports, resolver
 from league_olap.sources import alias_csv, by_path, feeds, fetch
@@ -267,6 +268,34 @@ def audit_team_table(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# Plausible measurements of a professional footballer: height in centimetres, weight in
+# pounds, both bounds inclusive.
+PLAYER_HEIGHT_CM = (120.0, 230.0)
+PLAYER_WEIGHT_LB = (80.0, 350.0)
+
+
+def player_feed_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of the players feed as (rule, column_name, violations): repeated player
+    ids, shared FIFA ids, missing fields, birthdays in no known shape, and heights and
+    weights outside plausible bounds."""
+
+    def outside(column: str, bounds: tuple[float, float]):
+        value = F.col(column)
+        return value.isNotNull() & ((value < bounds[0]) | (value > bounds[1]))
+
+    return audit_ops.audit(
+        _read(spark, root, "player_feed"),
+        primary_key="playerApiId",
+        unique=["playerFifaApiId"],
+        not_null=["playerName", "birthday", "height", "weight"],
+        conditions=[
+            ("unreadable", "birthday", F.col("birthday").isNotNull() & feed_birthday("birthday").isNull()),
+            ("out_of_range", "height", outside("height", PLAYER_HEIGHT_CM)),
+            ("out_of_range", "weight", outside("weight", PLAYER_WEIGHT_LB)),
+        ],
+    )
+
+
 def audit_match_table(spark: SparkSession, root: str) -> DataFrame:
     return audit_ops.audit(
         _read(spark, root, "match_table"),

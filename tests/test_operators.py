@@ -224,3 +224,13 @@ def test_audit_counts_rows(spark):
     assert sorted(as_rows(out.collect())) == sorted(
         [("primary_key", "id", 3), ("unique", "api", 2), ("not_null", "api", 2), ("max_length", "name", 1)]
     )
+
+
+def test_audit_extra_conditions(spark):
+    df = spark.createDataFrame([(1, 150.0), (2, None), (3, 300.0), (3, 90.0)], "id bigint, height double")
+    out = audit.audit(
+        df,
+        primary_key="id",
+        conditions=[("out_of_range", "height", F.col("height").isNotNull() & ((F.col("height") < 100) | (F.col("height") > 250)))],
+    )
+    assert sorted(as_rows(out.collect())) == sorted([("primary_key", "id", 2), ("out_of_range", "height", 2)])
