@@ -25,7 +25,25 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-BUCKET = "key_bucket"
+# The state's partition column is named for its bucket count, so every later upsert
+# finds the layout in the table itself.
+BUCKET_PREFIX = "key_bucket_of_"
+MAX_DEFAULT_BUCKETS = 1 << 16
+
+
+def bucket_count(table: DataFrame) -> int | None:
+    """The bucket count of a state table written by ``upsert``, or None."""
+    for name in table.columns:
+        if name.startswith(BUCKET_PREFIX):
+            return int(name[len(BUCKET_PREFIX):])
+    return None
+
+
+def _default_buckets(batch: DataFrame) -> int:
+    """The power of two at or above the batch's partition count: a bucket then holds
+    about one input split of the first landing."""
+    parts = max(1, batch.rdd.getNumPartitions())
+    return min(MAX_DEFAULT_BUCKETS, 1 << (parts - 1).bit_length())
 
 
 def upsert(
@@ -35,47 +53,53 @@ def upsert(
     key: str,
     order: Sequence[str],
     *,
-    buckets: int = 256,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge ``batch`` into the Parquet table at ``target``; the latest row per key wins.
 
-    The table is partitioned by ``key_bucket`` = hash of the key modulo ``buckets``, so
+    The table is partitioned by a bucket = hash of the key modulo the bucket count, so
     a batch rewrites only the buckets its keys fall in: the ids of the touched buckets
-    (at most ``buckets`` integers) are collected, the current rows are read from those
+    (at most the bucket count) are collected, the current rows are read from those
     bucket folders only (partition pruning), merged with the batch, written to a new
     staging folder of this run (Spark cannot overwrite files it is reading), and then
     swapped in with a dynamic partition overwrite that replaces only those buckets. The
     merged rows are rebalanced by bucket before writing, so each bucket gets a few files
-    of a sensible size. A target written without buckets is merged whole and rewritten
-    bucketed. Merging the same input again leaves the same rows. Returns the table
-    without the bucket column.
+    of a sensible size.
+
+    The bucket count is fixed when the table is created (``buckets``, else derived from
+    the first batch's partitioning) and kept in the partition column's name
+    (``key_bucket_of_<n>``); later calls follow the table's layout. A target written
+    without buckets is merged whole and rewritten bucketed. Merging the same input again
+    leaves the same rows. Returns the table without the bucket column.
     """
     columns = batch.columns
-    bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    incoming = batch.withColumn(BUCKET, bucket_of)
+    found = sinks.read_if_exists(spark, target)
+    existing = bucket_count(found) if found is not None else None
+    n = existing or buckets or _default_buckets(batch)
+    bucket = f"{BUCKET_PREFIX}{n}"
+    bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
+    incoming = batch.withColumn(bucket, bucket_of)
     schema = incoming.schema
     overwrite = "dynamic"
-    found = sinks.read_if_exists(spark, target)
     if found is None:
         combined = incoming
-    elif BUCKET not in found.columns:
+    elif existing is None:
         # A table written without buckets: merge all of it and rewrite it bucketed.
-        current = found.select(*columns).withColumn(BUCKET, bucket_of)
-        combined = current.unionByName(incoming)
+        combined = found.select(*columns).withColumn(bucket, bucket_of).unionByName(incoming)
         overwrite = "static"
     else:
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = spark.read.schema(schema).parquet(target).where(F.col(BUCKET).isin(touched))
+        touched = [r[0] for r in incoming.select(bucket).distinct().collect()]
+        current = spark.read.schema(schema).parquet(target).where(F.col(bucket).isin(touched))
         combined = current.unionByName(incoming)
     merged = latest_by_key(combined, key, order)
     staging = catalog.scratch(spark, "upsert")
-    merged.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.hint("rebalance", bucket).write.mode("overwrite").partitionBy(bucket).parquet(staging)
     try:
         (
             spark.read.schema(schema).parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite)
-            .partitionBy(BUCKET)
+            .partitionBy(bucket)
             .parquet(target)
         )
     finally:

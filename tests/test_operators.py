@@ -195,7 +195,7 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     target = str(tmp_path / "state")
     first = [(f"r{i}", 1, i, "old") for i in range(40)]
     merge.upsert(spark, spark.createDataFrame(first, schema), target, "record_id", ["doc_id", "pos"], buckets=8)
-    folders = sorted(p.name for p in (tmp_path / "state").iterdir() if p.name.startswith(merge.BUCKET))
+    folders = sorted(p.name for p in (tmp_path / "state").iterdir() if p.name.startswith(merge.BUCKET_PREFIX))
     assert len(folders) > 2
     before = {f: sorted(x.name for x in (tmp_path / "state" / f).iterdir()) for f in folders}
     update = spark.createDataFrame([("r3", 2, 0, "new")], schema)
@@ -203,9 +203,13 @@ def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     state = merge.upsert(spark, update, target, "record_id", ["doc_id", "pos"], buckets=8)
     after = {f: sorted(x.name for x in (tmp_path / "state" / f).iterdir()) for f in folders}
     changed = [f for f in folders if before[f] != after[f]]
-    assert changed == [f"{merge.BUCKET}={touched}"]
+    assert changed == [f"{merge.BUCKET_PREFIX}8={touched}"]
     rows = {r.record_id: (r.doc_id, r.v) for r in state.collect()}
     assert len(rows) == 40 and rows["r3"] == (2, "new") and rows["r4"] == (1, "old")
+    # A later call asking for another count follows the table's layout.
+    merge.upsert(spark, update, target, "record_id", ["doc_id", "pos"], buckets=2)
+    assert merge.bucket_count(spark.read.parquet(target)) == 8
+    assert spark.read.parquet(target).count() == 40
 
 
 def test_upsert_into_a_table_written_without_buckets(spark, tmp_path):
@@ -214,6 +218,7 @@ def test_upsert_into_a_table_written_without_buckets(spark, tmp_path):
     spark.createDataFrame([("a", 1, 0, "x"), ("b", 1, 1, "y")], schema).write.parquet(target)
     batch = spark.createDataFrame([("b", 2, 0, "z"), ("c", 2, 1, None)], schema)
     state = merge.upsert(spark, batch, target, "record_id", ["doc_id", "pos"])
+    assert merge.bucket_count(spark.read.parquet(target)) == merge._default_buckets(batch)
     assert sorted(as_rows(state.collect()), key=str) == sorted([("a", 1, 0, "x"), ("b", 2, 0, "z"), ("c", 2, 1, None)], key=str)
 
 
