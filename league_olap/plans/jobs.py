@@ -329,17 +329,31 @@ def _marker(run_dir: str, step: str) -> str:
     return posixpath.join(run_dir, "_steps", step)
 
 
+LAST_STEP = "publish"
+
+
+def default_run_id(spark: SparkSession, root: str, now: dt.datetime | None = None) -> str:
+    """Today's UTC date, so a failed run is resumed by the next call of the day; once
+    that run has finished its last step, the date and time, so a new call makes a new
+    run over the feeds landed since."""
+    now = now or dt.datetime.now(dt.UTC)
+    day = now.strftime("%Y-%m-%d")
+    if sinks.exists(spark, _marker(_dir(spark, root, "nightly", day), LAST_STEP)):
+        return now.strftime("%Y-%m-%dT%H%M%S")
+    return day
+
+
 def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Land all feeds, audit and load sources, rebuild the star schema, rerun reports
     and republish collections.
 
     Reports and publications read the star schema that the run has written, not the
     raw feeds. After each step a marker is written under the run's folder; a rerun of
-    the same ``run_id`` (default: today's UTC date) skips finished steps and resumes at
-    the first unfinished one. Returns (step, dataset, row_count) over everything the
-    run has written.
+    an unfinished ``run_id`` skips finished steps and resumes at the first unfinished
+    one (see ``default_run_id`` for the default). Returns (step, dataset, row_count)
+    over everything the run has written.
     """
-    run_id = run_id or dt.datetime.now(dt.UTC).strftime("%Y-%m-%d")
+    run_id = run_id or default_run_id(spark, root)
     run_dir = _dir(spark, root, "nightly", run_id)
     base = catalog.warehouse(spark, root)
     model_dir = posixpath.join(run_dir, "model")
@@ -389,7 +403,7 @@ def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -
             counts({n: posixpath.join(run_dir, "reports", n) for n in REPORT_NAMES}),
         ),
         (
-            "publish",
+            LAST_STEP,
             lambda: [
                 write_model_view_pages(spark, star(), posixpath.join(published, "model_views")),
                 matches_collection(star(), posixpath.join(published, "matches")),
