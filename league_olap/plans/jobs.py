@@ -168,8 +168,9 @@ def _all_columns(df: DataFrame):
     return [F.col(c).asc_nulls_first() for c in df.columns]
 
 
-def _publish(df: DataFrame, order, target: str) -> DataFrame:
-    return sinks.replace_table(paging.json_pages(df, order), target).select("page_no", "doc")
+def _publish(df: DataFrame, order, target: str, *, unique_order: bool = False) -> DataFrame:
+    pages = paging.json_pages(df, order, unique_order=unique_order)
+    return sinks.replace_table(pages, target).select("page_no", "doc")
 
 
 PUBLIC_ALIASES = {
@@ -206,11 +207,13 @@ def matches_collection(star: StarSchema, target: str) -> DataFrame:
 
 def team_month_collection(star: StarSchema, target: str) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in ("team_name", "year_val", "month_val")]
-    return _publish(star.agg_team_month, order, target)
+    # The order is the aggregate's grouping key, so no two rows tie.
+    return _publish(star.agg_team_month, order, target, unique_order=True)
 
 
 def standings_collection(star: StarSchema, target: str) -> DataFrame:
-    return _publish(reports.standings_rank(star.fact_team_matches), runs.standings_page_order(), target)
+    # One row per team name, which ends the order, so no two rows tie.
+    return _publish(reports.standings_rank(star.fact_team_matches), runs.standings_page_order(), target, unique_order=True)
 
 
 def publish_matches_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
