@@ -39,10 +39,10 @@ def bucket_count(table: DataFrame) -> int | None:
     return None
 
 
-def _default_buckets(batch: DataFrame) -> int:
-    """The power of two at or above the batch's partition count: a bucket then holds
-    about one input split of the first landing."""
-    parts = max(1, batch.rdd.getNumPartitions())
+def _default_buckets(spark: SparkSession) -> int:
+    """The power of two at or above ``spark.sql.shuffle.partitions``, which a
+    deployment sizes to its data (read from the session, nothing is executed)."""
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     return min(MAX_DEFAULT_BUCKETS, 1 << (parts - 1).bit_length())
 
 
@@ -67,7 +67,7 @@ def upsert(
     of a sensible size.
 
     The bucket count is fixed when the table is created (``buckets``, else derived from
-    the first batch's partitioning) and kept in the partition column's name
+    ``spark.sql.shuffle.partitions``) and kept in the partition column's name
     (``key_bucket_of_<n>``); later calls follow the table's layout. A target written
     without buckets is merged whole and rewritten bucketed. Merging the same input again
     leaves the same rows. Returns the table without the bucket column.
@@ -75,7 +75,7 @@ def upsert(
     columns = batch.columns
     found = sinks.read_if_exists(spark, target)
     existing = bucket_count(found) if found is not None else None
-    n = existing or buckets or _default_buckets(batch)
+    n = existing or buckets or _default_buckets(spark)
     bucket = f"{BUCKET_PREFIX}{n}"
     bucket_of = F.pmod(F.xxhash64(F.col(key)), F.lit(n)).cast("int")
     incoming = batch.withColumn(bucket, bucket_of)

@@ -218,7 +218,7 @@ def test_upsert_into_a_table_written_without_buckets(spark, tmp_path):
     spark.createDataFrame([("a", 1, 0, "x"), ("b", 1, 1, "y")], schema).write.parquet(target)
     batch = spark.createDataFrame([("b", 2, 0, "z"), ("c", 2, 1, None)], schema)
     state = merge.upsert(spark, batch, target, "record_id", ["doc_id", "pos"])
-    assert merge.bucket_count(spark.read.parquet(target)) == merge._default_buckets(batch)
+    assert merge.bucket_count(spark.read.parquet(target)) == merge._default_buckets(spark)
     assert sorted(as_rows(state.collect()), key=str) == sorted([("a", 1, 0, "x"), ("b", 2, 0, "z"), ("c", 2, 1, None)], key=str)
 
 
