@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # monotonically_increasing_id() keeps the partition index in the upper 31 bits and the
 # row's position inside its partition in the lower 33 bits.
@@ -27,6 +28,30 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def _has_map(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return True
+    if isinstance(dtype, T.ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
+
+
+def _hashable(df: DataFrame) -> list[Column]:
+    """The columns of ``df`` in a form ``xxhash64`` accepts: a MAP column hashes as its
+    entry array, and a column holding maps deeper inside as its JSON text."""
+    out = []
+    for field in df.schema.fields:
+        col = F.col(field.name)
+        if isinstance(field.dataType, T.MapType) and not _has_map(field.dataType.valueType):
+            col = F.map_entries(col)
+        elif _has_map(field.dataType):
+            col = F.to_json(F.struct(col))
+        out.append(col)
+    return out
+
+
 def spread_copies(df: DataFrame, num_partitions: int) -> DataFrame:
     """Add ``_h`` and ``_copy`` so that (``_h``, ``_copy``) tells every row apart from the
     other rows it equals in all columns.
@@ -39,18 +64,19 @@ def spread_copies(df: DataFrame, num_partitions: int) -> DataFrame:
     columns come back normalized, as Spark groups them.
     """
     cols = df.columns
+    row_hash = F.xxhash64(*_hashable(df))
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     single = counted.where(F.col("_copies") == 1).select(*cols, F.lit(0).cast("long").alias("_copy"))
     last_block = F.expr(f"(_copies - 1) div {_BLOCK_ROWS}")
     blocks = (
         counted.where(F.col("_copies") > 1)
         .withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block)))
-        .repartition(num_partitions, F.xxhash64(*cols), F.col("_block"))
+        .repartition(num_partitions, row_hash, F.col("_block"))
     )
     first = F.col("_block") * _BLOCK_ROWS
     last = F.least(F.col("_copies"), first + _BLOCK_ROWS) - 1
     copies = blocks.select(*cols, F.explode(F.sequence(first, last)).alias("_copy"))
-    return single.unionByName(copies).withColumn("_h", F.xxhash64(*cols))
+    return single.unionByName(copies).withColumn("_h", row_hash)
 
 
 def with_ordinal(

@@ -104,6 +104,19 @@ def test_ordinal_spreads_a_hot_group_of_copies(spark, monkeypatch):
     assert max(r["count"] for r in sizes) < len(hot)
 
 
+def test_ordinal_with_map_columns(spark):
+    rows = [
+        (1, {"a": 1}, ([{"x": 2}],)),
+        (1, {"a": 1}, ([{"x": 2}],)),
+        (2, None, None),
+        (0, {"b": 2}, ([],)),
+    ]
+    df = spark.createDataFrame(rows, "k int, m map<string,int>, s struct<l: array<map<string,int>>>")
+    out = with_ordinal(df, [F.col("k").asc()], "o", num_partitions=3).collect()
+    assert [r.k for r in sorted(out, key=lambda r: r.o)] == [0, 1, 1, 2]
+    assert sorted(r.o for r in out) == [1, 2, 3, 4]
+
+
 def brute_running(rows):
     by_team = {}
     for r in rows:
