@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,19 +94,33 @@ def upsert(
     merged = latest_by_key(combined, key, order)
     staging = catalog.scratch(spark, "upsert")
     merged.hint("rebalance", bucket).write.mode("overwrite").partitionBy(bucket).parquet(staging)
-    try:
-        (
+    _swap_in(
+        spark,
+        staging,
+        lambda: (
             spark.read.schema(schema).parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", overwrite)
             .partitionBy(bucket)
             .parquet(target)
-        )
-    finally:
-        sinks.remove_own_folder(spark, staging)
+        ),
+    )
     return spark.read.schema(schema).parquet(target).select(*columns)
 
 
+def _swap_in(spark: SparkSession, staging: str, write: Callable[[], None]) -> None:
+    """Run ``write`` (which copies ``staging`` over the target) and then remove the
+    staging folder. If the write fails, the target may have lost the partitions it was
+    replacing, so the staging folder is kept as the complete merged copy and its path is
+    attached to the error."""
+    try:
+        write()
+    except Exception as exc:
+        exc.add_note(f"the merged rows are kept in {staging}")
+        raise
+    sinks.remove_own_folder(spark, staging)
+
+
 def replace_keys(
     spark: SparkSession,
     updates: DataFrame,
@@ -123,8 +137,5 @@ def replace_keys(
         combined = current.join(updates, cond, "left_anti").unionByName(updates)
     staging = catalog.scratch(spark, "replace")
     combined.write.mode("overwrite").parquet(staging)
-    try:
-        spark.read.parquet(staging).write.mode("overwrite").parquet(target)
-    finally:
-        sinks.remove_own_folder(spark, staging)
+    _swap_in(spark, staging, lambda: spark.read.parquet(staging).write.mode("overwrite").parquet(target))
     return spark.read.parquet(target)

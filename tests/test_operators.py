@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from league_olap.operators import audit, merge, olap, ordinal, paging
+from league_olap import catalog
+from league_olap.operators import audit, merge, olap, ordinal, paging, sinks
 from league_olap.operators.ordinal import rank_columns, with_ordinal
 from tests.conftest import as_rows
 
@@ -252,3 +253,18 @@ def test_audit_extra_conditions(spark):
         conditions=[("out_of_range", "height", F.col("height").isNotNull() & ((F.col("height") < 100) | (F.col("height") > 250)))],
     )
     assert sorted(as_rows(out.collect())) == sorted([("primary_key", "id", 2), ("out_of_range", "height", 2)])
+
+
+def test_failed_swap_keeps_the_merged_copy(spark):
+    staging = catalog.scratch(spark, "swap-test")
+    spark.createDataFrame([(1,)], "x int").write.parquet(staging)
+
+    def failing_write():
+        raise RuntimeError("commit failed")
+
+    with pytest.raises(RuntimeError) as failure:
+        merge._swap_in(spark, staging, failing_write)
+    assert any(staging in note for note in failure.value.__notes__)
+    assert sinks.exists(spark, staging)
+    merge._swap_in(spark, staging, lambda: None)
+    assert not sinks.exists(spark, staging)
