@@ -27,11 +27,19 @@ def test_played_reports_prune_and_push_down(spark):
 
 
 def test_rankings_use_no_window_over_the_rows(spark):
-    for plan in (runs.report_standings, runs.report_standings_rank, runs.report_standings_resolved):
+    for plan in (
+        runs.report_standings, runs.report_standings_rank, runs.report_standings_resolved, runs.match_table_standings
+    ):
         text = plan_text(plan(spark, store("sf0.01")))
         assert "rank(" not in text and "row_number(" not in text and "dense_rank(" not in text
 
 
+def test_season_ranks_are_partitioned_by_season(spark):
+    text = plan_text(runs.report_season_standings(spark, store("sf0.01")))
+    windows = [line for line in text.splitlines() if line.startswith("Arguments") and "rank(" in line]
+    assert windows and all("[season#" in line for line in windows)
+
+
 def test_running_totals_window_runs_over_counted_keys(spark):
     text = plan_text(runs.report_running_totals(spark, store("sf0.01")))
     physical = text[: text.index("\n\n")]
