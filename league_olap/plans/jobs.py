@@ -325,6 +325,20 @@ def stream_standings_rank(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(base, "table")).select("team_name", "total_points", "goal_diff", "rank_pos")
 
 
+def stream_season_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Run the per-season standings stream over the matches feed; return the table."""
+    base = _dir(spark, root, "streams", "season_standings")
+    query = streams.season_standings(
+        spark,
+        streams.table_glob(root, "match_feed"),
+        posixpath.join(base, "totals"),
+        posixpath.join(base, "table"),
+        posixpath.join(base, "_checkpoint"),
+    )
+    query.awaitTermination()
+    return spark.read.parquet(posixpath.join(base, "table")).select(*reports.SEASON_COLUMNS)
+
+
 # ---------------------------------------------------------------- nightly refresh
 
 

@@ -119,23 +119,34 @@ def standings(team_fact: DataFrame) -> DataFrame:
     ).orderBy("rank_pos", F.col("team_name").asc_nulls_first())
 
 
-def season_standings(team_fact: DataFrame) -> DataFrame:
-    """League table per July-to-June season by raw team name: matches played, points,
-    goals scored, goal difference and the gap rank within the season (points, then goal
-    difference, NULL last). Played rows without a date form a season of their own
-    (NULL). The rank window of a season holds one row per team, not per match."""
+def season_totals(team_fact: DataFrame) -> DataFrame:
+    """Matches played, points, goals scored and goal difference per July-to-June season
+    and raw team name, over played rows; rows without a date form the NULL season."""
     rows = played(team_fact).withColumn("season", season_label("match_date"))
-    totals = rows.groupBy("season", "team_name").agg(
+    return rows.groupBy("season", "team_name").agg(
         F.count(F.lit(1)).alias("matches_played"),
         F.sum("points").cast("long").alias("total_points"),
         F.sum("goals_for").cast("long").alias("goals_for"),
         (F.sum("goals_for").cast("long") - F.sum("goals_against").cast("long")).alias("goal_diff"),
     )
+
+
+SEASON_COLUMNS = ["season", "team_name", "matches_played", "total_points", "goals_for", "goal_diff", "rank_pos"]
+
+
+def rank_in_season(totals: DataFrame) -> DataFrame:
+    """Gap rank inside each season (points, then goal difference, NULL last). The window
+    of a season holds one row per team, not per match."""
     in_season = Window.partitionBy("season").orderBy(*table_order())
-    return totals.select(
-        "season", "team_name", "matches_played", "total_points", "goals_for", "goal_diff",
-        F.rank().over(in_season).cast("int").alias("rank_pos"),
-    ).orderBy(F.col("season").asc_nulls_first(), "rank_pos", F.col("team_name").asc_nulls_first())
+    return totals.withColumn("rank_pos", F.rank().over(in_season).cast("int")).select(*SEASON_COLUMNS)
+
+
+def season_standings(team_fact: DataFrame) -> DataFrame:
+    """League table per July-to-June season by raw team name: matches played, points,
+    goals scored, goal difference and the gap rank within the season."""
+    return rank_in_season(season_totals(team_fact)).orderBy(
+        F.col("season").asc_nulls_first(), "rank_pos", F.col("team_name").asc_nulls_first()
+    )
 
 
 def match_table_standings(match_table: DataFrame) -> DataFrame:

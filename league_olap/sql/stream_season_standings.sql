@@ -1,0 +1,27 @@
+-- with: fact_matches, fact_team_matches
+WITH season_totals AS (
+    SELECT
+        CASE WHEN match_date IS NULL THEN NULL
+             WHEN month(match_date) >= 7
+                 THEN CAST(year(match_date) AS VARCHAR) || '/' || CAST(year(match_date) + 1 AS VARCHAR)
+             ELSE CAST(year(match_date) - 1 AS VARCHAR) || '/' || CAST(year(match_date) AS VARCHAR)
+        END AS season,
+        team_name, points, goals_for, goals_against
+    FROM fact_team_matches
+    WHERE match_state = 'played'
+),
+per_team AS (
+    SELECT
+        season, team_name,
+        count(*) AS matches_played,
+        CAST(sum(points) AS BIGINT) AS total_points,
+        CAST(sum(goals_for) AS BIGINT) AS goals_for,
+        CAST(sum(goals_for) AS BIGINT) - CAST(sum(goals_against) AS BIGINT) AS goal_diff
+    FROM season_totals
+    GROUP BY season, team_name
+)
+SELECT
+    season, team_name, matches_played, total_points, goals_for, goal_diff,
+    CAST(rank() OVER (PARTITION BY season ORDER BY total_points DESC NULLS LAST, goal_diff DESC NULLS LAST) AS INTEGER)
+        AS rank_pos
+FROM per_team

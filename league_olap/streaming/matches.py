@@ -3,7 +3,8 @@
 * ``land_match_documents``: parse matches-feed documents as they land and append their
   records to a table. The file sink's commit log and the checkpoint make every
   document's rows appear exactly once, across stops and restarts.
-* ``team_month_totals`` and ``standings_rank``: streaming aggregations in update mode.
+* ``team_month_totals``, ``standings_rank`` and ``season_standings``: streaming
+  aggregations in update mode.
   Each micro-batch's changed groups replace their rows in a result table, so the table
   always equals the batch aggregate over everything read so far. No watermark is set:
   late deliveries are never dropped, and the state holds one entry per team-month (or
@@ -130,6 +131,44 @@ def standings_rank(
     return writer.start()
 
 
+SEASON_KEYS = ["season", "team_name"]
+
+
+def _rank_seasons_after_upsert(totals_path: str, ranked_path: str):
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        current = merge.replace_keys(batch.sparkSession, batch, totals_path, SEASON_KEYS)
+        sinks.replace_table(reports.rank_in_season(current), ranked_path)
+
+    return write
+
+
+def season_standings(
+    spark: SparkSession,
+    source: str,
+    totals_target: str,
+    ranked_target: str,
+    checkpoint: str,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream that keeps the per-season league table in ``ranked_target``.
+
+    Totals per season and team are maintained incrementally (a late delivery updates
+    its own season); the ranks inside each season are recomputed from the small totals
+    table after each micro-batch.
+    """
+    matches = _reader(spark, source, schemas.MATCH_FEED, max_files_per_trigger)
+    totals = reports.season_totals(model.fact_team_matches(model.fact_matches(matches)))
+    writer = (
+        totals.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(_rank_seasons_after_upsert(totals_target, ranked_target))
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def table_glob(root: str, name: str) -> str:
     """Stream source naming one table file of a store (the file source needs a glob or a
     folder, not a single file path)."""

@@ -64,3 +64,16 @@ def test_standings_stream_equals_batch(spark, tmp_path):
     result = spark.read.parquet(ranked)
     expected = reports.standings_rank(model.fact_team_matches(model.fact_matches(matches)))
     assert_same_multiset(as_rows(result.collect()), as_rows(expected.collect()))
+
+
+def test_season_stream_equals_batch(spark, tmp_path):
+    matches = catalog.read_table(spark, store("odd"), "match_feed")
+    source, ck = str(tmp_path / "feed"), str(tmp_path / "ck")
+    totals, ranked = str(tmp_path / "totals"), str(tmp_path / "ranked")
+    for append in split_by_fetch(with_seconds(matches), source, parts=3):
+        append()
+        streams.season_standings(spark, source, totals, ranked, ck).awaitTermination()
+    result = spark.read.parquet(ranked)
+    expected = reports.season_standings(model.fact_team_matches(model.fact_matches(matches)))
+    assert result.columns == expected.columns
+    assert_same_multiset(as_rows(result.collect()), as_rows(expected.collect()))
