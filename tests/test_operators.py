@@ -105,6 +105,19 @@ def test_ordinal_spreads_a_hot_group_of_copies(spark, monkeypatch):
     assert max(r["count"] for r in sizes) < len(hot)
 
 
+def test_spread_copies_do_not_depend_on_the_split(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "_BLOCK_ROWS", 5)
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 3), rnd.choice(["a", "b", None])) for _ in range(300)]
+    df = spark.createDataFrame(rows, "k int, s string")
+    results = []
+    for parts in (1, 4, 9):
+        spread = ordinal.spread_copies(df.repartition(parts), 5)
+        results.append(sorted(as_rows(spread.select("k", "s", "_h", "_copy").collect()), key=str))
+    assert results[0] == results[1] == results[2]
+    assert len(set(results[0])) == len(rows)
+
+
 def test_ordinal_with_map_columns(spark):
     rows = [
         (1, {"a": 1}, ([{"x": 2}],)),
