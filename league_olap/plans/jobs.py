@@ -213,7 +213,8 @@ def team_month_collection(star: StarSchema, target: str) -> DataFrame:
 
 def standings_collection(star: StarSchema, target: str) -> DataFrame:
     # One row per team name, which ends the order, so no two rows tie.
-    return _publish(reports.standings_rank(star.fact_team_matches), runs.standings_page_order(), target, unique_order=True)
+    table = reports.standings_rank(star.fact_team_matches)
+    return _publish(table, runs.standings_page_order(), target, unique_order=True)
 
 
 def publish_matches_collection(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

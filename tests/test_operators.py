@@ -246,7 +246,8 @@ def test_upsert_into_a_table_written_without_buckets(spark, tmp_path):
     batch = spark.createDataFrame([("b", 2, 0, "z"), ("c", 2, 1, None)], schema)
     state = merge.upsert(spark, batch, target, "record_id", ["doc_id", "pos"])
     assert merge.bucket_count(spark.read.parquet(target)) == merge._default_buckets(spark)
-    assert sorted(as_rows(state.collect()), key=str) == sorted([("a", 1, 0, "x"), ("b", 2, 0, "z"), ("c", 2, 1, None)], key=str)
+    expected = [("a", 1, 0, "x"), ("b", 2, 0, "z"), ("c", 2, 1, None)]
+    assert sorted(as_rows(state.collect()), key=str) == sorted(expected, key=str)
 
 
 def test_audit_counts_rows(spark):
@@ -263,7 +264,7 @@ def test_audit_extra_conditions(spark):
     out = audit.audit(
         df,
         primary_key="id",
-        conditions=[("out_of_range", "height", F.col("height").isNotNull() & ((F.col("height") < 100) | (F.col("height") > 250)))],
+        conditions=[("out_of_range", "height", F.col("height").isNotNull() & ~F.col("height").between(100, 250))],
     )
     assert sorted(as_rows(out.collect())) == sorted([("primary_key", "id", 2), ("out_of_range", "height", 2)])
 
