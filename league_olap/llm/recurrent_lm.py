@@ -41,6 +41,8 @@ KNOWN = 1 << 16
 STATE, WINDOW, LANES = 32, 32, 256
 END = b""
 SEED = 42
+#: Rows of logits that stay in a core's cache.
+BLOCK = 512
 #: Distinct words that a counting task holds before it hands them on.
 HELD_WORDS = 400_000
 
@@ -59,8 +61,21 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _chosen(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> np.ndarray:
+    """Log of the softmax at each row's choice. Logits are small, so none needs shifting."""
+    logits = states @ weights
+    logits += bias
+    chosen = logits[np.arange(len(choice)), choice]
+    np.exp(logits, out=logits)
+    return chosen - np.log(logits @ np.ones(logits.shape[1], np.float32))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + 0.5
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 @dataclass
@@ -88,11 +103,17 @@ class Network:
 
     def step(self, symbol: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state after ``symbol``, and the gates on the way."""
-        given, held = self.p["x"][symbol], state @ self.p["u"] + self.p["b"]
+        given, held = self.p["x"][symbol], state @ self.p["u"]
+        held += self.p["b"]
         gates = _sigmoid(given[:, : 2 * STATE] + held[:, : 2 * STATE])
-        keep, reset = gates[:, :STATE], gates[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE :] + reset * held[:, 2 * STATE :])
-        return new + keep * (state - new), keep, reset, new, held[:, 2 * STATE :]
+        keep, reset, held = gates[:, :STATE], gates[:, STATE:], held[:, 2 * STATE :]
+        new = reset * held
+        new += given[:, 2 * STATE :]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, held
 
     def by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Rows whose target is a frequent word, class by class."""
@@ -105,12 +126,13 @@ class Network:
 
     def log_probability(self, states: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each target symbol."""
-        logits = states @ self.p["c"] + self.p["cb"]
         group = np.where(target < FREQUENT, target // CLASS_WORDS, target - FREQUENT + WORD_CLASSES)
-        out = logits[np.arange(len(target)), group] - np.log(np.exp(logits).sum(axis=1))
+        out = np.empty(len(target), np.float32)
+        for at in range(0, len(target), BLOCK):
+            part = slice(at, at + BLOCK)
+            out[part] = _chosen(states[part], self.p["c"], self.p["cb"], group[part])
         for k, rows in self.by_class(target):
-            logits = states[rows] @ self.p["w"][k] + self.p["wb"][k]
-            out[rows] += logits[np.arange(len(rows)), target[rows] % CLASS_WORDS] - np.log(np.exp(logits).sum(axis=1))
+            out[rows] += _chosen(states[rows], self.p["w"][k], self.p["wb"][k], target[rows] % CLASS_WORDS)
         return out
 
     def gradients(self, symbols: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
