@@ -83,11 +83,12 @@ def map_column(
     kernel: Callable[[], Callable[..., list[pa.Array]]],
     added: str,
     keep: tuple[str, ...],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The ``keep`` columns of ``df`` with columns computed from ``column``, or several.
 
     ``kernel()`` is called once in each task; what it returns gets a list of values for
-    each column, so many rows at a time that the first column stays within CHUNK_BYTES,
+    each column, so many rows at a time that the first column stays within ``chunk_bytes``,
     and returns one Arrow array for each column of the schema string ``added``."""
     columns = (column,) if isinstance(column, str) else column
     ship_modules(df.sparkSession.sparkContext)
@@ -101,7 +102,7 @@ def map_column(
             sizes = _sizes(batch.column(len(keep)))
             start, filled = 0, 0
             for i, size in enumerate([*sizes, 0]):
-                if i > start and (filled + size > CHUNK_BYTES or i == len(sizes)):
+                if i > start and (filled + size > chunk_bytes or i == len(sizes)):
                     part = batch.slice(start, i - start)
                     cells = compute(*(part.column(c).to_pylist() for c in range(len(keep), part.num_columns)))
                     yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *cells], names=names)

@@ -20,7 +20,7 @@ from __future__ import annotations
 import re
 import struct
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -194,10 +194,12 @@ class Codec:
             self._forget()
         normal = [self.normalize(t) for t in texts]
         words = [self._words(n) for n, _ in normal]
-        seen = self.seen
-        if new := list({w for ws in words for w in ws if w not in seen}):
-            self._learn(new)
-        number = np.fromiter(map(seen.__getitem__, chain.from_iterable(words)), np.int64, sum(map(len, words)))
+        flat = list(chain.from_iterable(words))
+        number = np.fromiter(map(self.seen.get, flat, repeat(-1)), np.int64, len(flat))
+        if len(missing := np.flatnonzero(number < 0)):
+            unseen = [flat[i] for i in missing.tolist()]
+            self._learn(list(dict.fromkeys(unseen)))
+            number[missing] = [self.seen[w] for w in unseen]
         sizes = self.first[number + 1] - self.first[number]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         at = np.repeat(self.first[number] - ends[:-1], sizes) + np.arange(ends[-1])
@@ -233,7 +235,7 @@ def encode(docs: DataFrame, model: bytes, *, key: str = "doc_id", text: str = "t
 
         return run
 
-    return map_column(docs, text, kernel, "ids array<int>, offsets array<int>", (key,))
+    return map_column(docs, text, kernel, "ids array<int>, offsets array<int>", (key,), chunk_bytes=4 << 20)
 
 
 def decode(encoded: DataFrame, model: bytes, *, keep: tuple[str, ...] = ("doc_id",), ids: str = "ids") -> DataFrame:
@@ -241,7 +243,7 @@ def decode(encoded: DataFrame, model: bytes, *, keep: tuple[str, ...] = ("doc_id
 
     def kernel():
         decoder = codec(model).decoder
-        return lambda rows: [pa.array([decoder.decode(r) if r else "" for r in rows], pa.string())]
+        return lambda rows: [pa.array(decoder.decode([r or [] for r in rows], num_threads=1), pa.string())]
 
     return map_column(encoded, ids, kernel, "decoded string", keep)
 
