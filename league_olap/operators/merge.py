@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,10 +26,13 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
+VERSION = "version-"
+# Versions written by this process, by table.
+_written: dict[str, list[str]] = {}
+
 # The state's partition column is named for its bucket count, so every later upsert
 # finds the layout in the table itself.
 BUCKET_PREFIX = "key_bucket_of_"
-MAX_DEFAULT_BUCKETS = 1 << 16
 
 
 def bucket_count(table: DataFrame) -> int | None:
@@ -43,7 +47,7 @@ def _default_buckets(spark: SparkSession) -> int:
     """The power of two at or above ``spark.sql.shuffle.partitions``, which a
     deployment sizes to its data (read from the session, nothing is executed)."""
     parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    return min(MAX_DEFAULT_BUCKETS, 1 << (parts - 1).bit_length())
+    return 1 << (parts - 1).bit_length()
 
 
 def upsert(
@@ -121,21 +125,40 @@ def _swap_in(spark: SparkSession, staging: str, write: Callable[[], None]) -> No
     sinks.remove_own_folder(spark, staging)
 
 
+def read_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that was last committed under ``target``, or None.
+
+    Every version is a folder of its own. Spark puts ``_SUCCESS`` into it when all its
+    files are in place, so a version that a stop cut short is never read."""
+    committed = [name for name, done in sinks.folders(spark, target) if done and name.startswith(VERSION)]
+    return spark.read.parquet(posixpath.join(target, max(committed))) if committed else None
+
+
+def write_version(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the next version under ``target`` and return it. Of the versions
+    that this session wrote, the one before stays for readers that still use it."""
+    spark = df.sparkSession
+    names = [name for name, _ in sinks.folders(spark, target) if name.startswith(VERSION)]
+    number = int(max(names)[len(VERSION):]) + 1 if names else 0
+    path = posixpath.join(target, f"{VERSION}{number:012d}")
+    df.write.parquet(path)
+    mine = _written.setdefault(target, [])
+    mine.append(path)
+    while len(mine) > 2:
+        sinks.remove_own_folder(spark, mine.pop(0))
+    return spark.read.parquet(path)
+
+
 def replace_keys(
-    spark: SparkSession,
     updates: DataFrame,
     target: str,
     keys: Sequence[str],
 ) -> DataFrame:
-    """Replace the rows of ``target`` whose ``keys`` appear in ``updates`` (NULL keys
-    match NULL keys) and add the new ones: the sink of an update-mode stream."""
-    current = sinks.read_if_exists(spark, target, updates.schema)
+    """Commit a version of ``target`` in which ``updates`` replace the rows with the same
+    ``keys`` (NULL keys match NULL keys): the sink of an update-mode stream. A batch that
+    is repeated after a stop gives the same table."""
+    current = read_version(updates.sparkSession, target)
     if current is None:
-        combined = updates
-    else:
-        cond = [current[k].eqNullSafe(updates[k]) for k in keys]
-        combined = current.join(updates, cond, "left_anti").unionByName(updates)
-    staging = catalog.scratch(spark, "replace")
-    combined.write.mode("overwrite").parquet(staging)
-    _swap_in(spark, staging, lambda: spark.read.parquet(staging).write.mode("overwrite").parquet(target))
-    return spark.read.parquet(target)
+        return write_version(updates, target)
+    cond = [current[k].eqNullSafe(updates[k]) for k in keys]
+    return write_version(current.join(updates, cond, "left_anti").unionByName(updates), target)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from league_olap import catalog
-from league_olap.operators import paging, sinks
+from league_olap.operators import merge, paging, sinks
 from league_olap.plans import model, reports, runs
 from league_olap.streaming import matches as streams
 
@@ -61,14 +61,16 @@ class StarSchema:
         return self._cache[name]
 
     @classmethod
-    def from_feeds(cls, snap: catalog.Snapshot) -> "StarSchema":
+    def from_feeds(cls, snap: catalog.Snapshot, *, fact: DataFrame | None = None) -> "StarSchema":
+        """``fact``: the match fact, where it has been written already."""
+
         def derive(name: str) -> DataFrame:
             s = star
             return {
                 "dim_calendar": lambda: model.dim_calendar(snap["match_feed"]),
                 "dim_teams": lambda: model.dim_teams(snap["team_feed"]),
-                "dim_round": lambda: model.dim_round(snap["match_feed"]),
-                "fact_matches": lambda: model.fact_matches(snap["match_feed"]),
+                "dim_round": lambda: model.dim_round(snap["match_feed"] if fact is None else fact),
+                "fact_matches": lambda: model.fact_matches(snap["match_feed"]) if fact is None else fact,
                 "fact_team_matches": lambda: model.fact_team_matches(s.fact_matches),
                 "agg_team_month": lambda: model.agg_team_month(s.fact_team_matches),
                 "matches_mapped_direct": lambda: model.matches_mapped_direct(
@@ -80,6 +82,14 @@ class StarSchema:
         star = cls(derive)
         return star
 
+    @classmethod
+    def from_feeds_once(cls, spark: SparkSession, root: str) -> "StarSchema":
+        """Reads the matches feed once, to write the match fact; all else derives from it."""
+        snap = catalog.Snapshot(spark, root)
+        path = catalog.scratch(spark, "fact_matches")
+        model.fact_matches(snap["match_feed"]).write.parquet(path)
+        return cls.from_feeds(snap, fact=spark.read.parquet(path))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "StarSchema":
         return cls(lambda name: spark.read.parquet(posixpath.join(folder, name)))
@@ -134,7 +144,7 @@ def write_reports(spark: SparkSession, star: StarSchema, out: str) -> DataFrame:
 
 def refresh_analytic_reports(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run the seven analytical reports over one snapshot of the feeds and write each."""
-    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    star = StarSchema.from_feeds_once(spark, root)
     return write_reports(spark, star, target or _dir(spark, root, "reports"))
 
 
@@ -157,7 +167,7 @@ def write_dashboard(spark: SparkSession, star: StarSchema, out: str) -> DataFram
 
 def publish_dashboard_datasets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the two grids and the two chart series of the dashboard."""
-    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    star = StarSchema.from_feeds_once(spark, root)
     return write_dashboard(spark, star, target or _dir(spark, root, "dashboard"))
 
 
@@ -196,7 +206,7 @@ def write_model_view_pages(spark: SparkSession, star: StarSchema, out: str) -> D
 def publish_model_views(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """The four published model datasets under their public aliases, as paged JSON in a
     folder split by dataset."""
-    star = StarSchema.from_feeds(catalog.Snapshot(spark, root))
+    star = StarSchema.from_feeds_once(spark, root)
     return write_model_view_pages(spark, star, target or _dir(spark, root, "published", "model_views"))
 
 
@@ -307,7 +317,7 @@ def stream_team_month_totals(spark: SparkSession, root: str) -> DataFrame:
         spark, streams.table_glob(root, "match_feed"), posixpath.join(base, "table"), posixpath.join(base, "_checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(posixpath.join(base, "table")).select(
+    return merge.read_version(spark, posixpath.join(base, "table")).select(
         "team_name", "year_val", "month_val", "matches_played", "goals_for", "goals_against", "points"
     )
 
@@ -323,7 +333,7 @@ def stream_standings_rank(spark: SparkSession, root: str) -> DataFrame:
         posixpath.join(base, "_checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.parquet(posixpath.join(base, "table")).select("team_name", "total_points", "goal_diff", "rank_pos")
+    return merge.read_version(spark, posixpath.join(base, "table")).select("team_name", "total_points", "goal_diff", "rank_pos")
 
 
 def stream_season_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -337,7 +347,7 @@ def stream_season_standings(spark: SparkSession, root: str) -> DataFrame:
         posixpath.join(base, "_checkpoint"),
     )
     query.awaitTermination()
-    return spark.read.parquet(posixpath.join(base, "table")).select(*reports.SEASON_COLUMNS)
+    return merge.read_version(spark, posixpath.join(base, "table")).select(*reports.SEASON_COLUMNS)
 
 
 # ---------------------------------------------------------------- nightly refresh

@@ -27,11 +27,15 @@ def round_result_cube(fact: DataFrame, rounds: DataFrame) -> DataFrame:
     The inner join to the round dimension drops matches with a NULL round, so a NULL
     round in the output always means "all rounds". Rounds sort as text.
     """
-    played_facts = fact.where(F.col("match_state") == "played").join(rounds.select("round"), "round", "inner")
+    # Few rows are left to join: one for each round and result, however many matches a round has.
+    per_round = fact.where(F.col("match_state") == "played").groupBy("round", "result").agg(
+        F.count(F.lit(1)).alias("no_matches"), F.sum("total_goals").alias("total_goals")
+    )
+    known_rounds = per_round.join(rounds.select("round"), "round", "inner")
     cubed = olap.cube(
-        played_facts,
+        known_rounds,
         ["round", "result"],
-        [F.count(F.lit(1)).alias("no_matches"), F.sum("total_goals").cast("long").alias("total_goals")],
+        [F.sum("no_matches").alias("no_matches"), F.sum("total_goals").cast("long").alias("total_goals")],
         rollup_labels={"result": ALL_RESULTS},
     )
     return cubed.orderBy(F.col("round").asc_nulls_first(), F.col("result").asc_nulls_first())

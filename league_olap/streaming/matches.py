@@ -5,7 +5,8 @@
   document's rows appear exactly once, across stops and restarts.
 * ``team_month_totals``, ``standings_rank`` and ``season_standings``: streaming
   aggregations in update mode.
-  Each micro-batch's changed groups replace their rows in a result table, so the table
+  Each micro-batch's changed groups replace their rows in a result table, whose versions
+  are committed whole (read them with ``merge.read_version``), so the table
   always equals the batch aggregate over everything read so far. No watermark is set:
   late deliveries are never dropped, and the state holds one entry per team-month (or
   per team), which grows with the league, not with the number of matches.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from league_olap import schemas
-from league_olap.operators import merge, sinks
+from league_olap.operators import merge
 from league_olap.operators.ordinal import rank_columns
 from league_olap.plans import model, reports
 from league_olap.sources import feeds
@@ -39,12 +40,12 @@ def land_match_documents(
     target: str,
     checkpoint: str,
     *,
-    max_files_per_trigger: int | None = 1,
+    max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream that appends the match records of landed documents to
     ``target``. ``source`` is the landing folder (or glob) of feed documents; files are
-    taken in arrival order, one per micro-batch by default."""
+    taken in arrival order, as many as there are unless a limit is given."""
     docs = _reader(spark, source, schemas.FEED_DOCUMENTS, max_files_per_trigger)
     records = feeds.feed_records(docs, "matches")
     writer = (
@@ -60,9 +61,16 @@ def land_match_documents(
 TEAM_MONTH_KEYS = ["team_name", "year_val", "month_val"]
 
 
-def _upsert_into(target: str, keys: list[str]):
+def _keep_current(totals_target: str, keys: list[str], ranked_target: str | None = None, rank=None):
+    """Sink that replaces the changed groups in the totals, and ranks all of them anew.
+    The batch is kept while it is used, so that its state is worked out once."""
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        merge.replace_keys(batch.sparkSession, batch, target, keys)
+        batch.persist()
+        current = merge.replace_keys(batch, totals_target, keys)
+        if rank is not None:
+            merge.write_version(rank(current), ranked_target)
+        batch.unpersist()
 
     return write
 
@@ -82,22 +90,15 @@ def team_month_totals(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_into(target, TEAM_MONTH_KEYS))
+        .foreachBatch(_keep_current(target, TEAM_MONTH_KEYS))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _rank_after_upsert(totals_path: str, ranked_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        current = merge.replace_keys(session, batch, totals_path, ["team_name"])
-        ranked = rank_columns(
-            current, reports.TABLE_KEYS, reports.table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos"
-        ).select("team_name", "total_points", "goal_diff", "rank_pos")
-        sinks.replace_table(ranked, ranked_path)
-
-    return write
+def _rank_teams(totals: DataFrame) -> DataFrame:
+    ranked = rank_columns(totals, reports.TABLE_KEYS, reports.table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos")
+    return ranked.select("team_name", "total_points", "goal_diff", "rank_pos")
 
 
 def standings_rank(
@@ -125,7 +126,7 @@ def standings_rank(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_rank_after_upsert(totals_target, ranked_target))
+        .foreachBatch(_keep_current(totals_target, ["team_name"], ranked_target, _rank_teams))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -134,14 +135,6 @@ def standings_rank(
 SEASON_KEYS = ["season", "team_name"]
 
 
-def _rank_seasons_after_upsert(totals_path: str, ranked_path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        current = merge.replace_keys(batch.sparkSession, batch, totals_path, SEASON_KEYS)
-        sinks.replace_table(reports.rank_in_season(current), ranked_path)
-
-    return write
-
-
 def season_standings(
     spark: SparkSession,
     source: str,
@@ -163,7 +156,7 @@ def season_standings(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_rank_seasons_after_upsert(totals_target, ranked_target))
+        .foreachBatch(_keep_current(totals_target, SEASON_KEYS, ranked_target, reports.rank_in_season))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
