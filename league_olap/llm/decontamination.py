@@ -52,7 +52,8 @@ def build_index(docs: DataFrame, vocabulary: DataFrame, *, key: str = "doc_id",
 
 
 def candidates(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
-    """(_key, _text_hash, matches): the places, from 1, where a window's rarest words agree."""
+    """(_key, _text_hash, window_id, start): the places, from 0, where a window's rarest words
+    agree. Windows go by their hash here; their words are compared at each place later."""
     frequency = index.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     spelled = windows.select("window", F.posexplode("window").alias("offset", "word"))
     ranked = (
@@ -62,18 +63,20 @@ def candidates(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
         .where(F.col("words")[0]["n"] > 0)
         .select("window", F.slice("words", 1, LEADING).alias("leading"))
     )
-    leading = checkpointed(ranked.select("window", F.size("leading").alias("agree"), F.posexplode("leading").alias("rank", "w"))
-                           .select("window", "agree", "rank", "w.offset", "w.word"))
+    places = F.posexplode("leading").alias("rank", "w")
+    leading = checkpointed(
+        ranked.select(F.xxhash64("window").alias("window_id"), F.size("leading").alias("agree"), places)
+        .select("window_id", "agree", "rank", "w.offset", "w.word")
+    )
     shifts = F.when(F.col("rank") == 0, F.array(F.lit(0))).otherwise(F.array(*(F.lit(s) for s in range(-slop, slop + 1))))
     start = F.col("at") - F.col("offset")
-    agreed = (
+    return (
         index.join(small_or_shuffled(leading, 256), "word")
-        .select(*DOCUMENT, "window", "agree", "rank", start.alias("start"), F.explode(shifts).alias("shift"))
-        .groupBy(*DOCUMENT, "window", "agree", (F.col("start") + F.col("shift")).alias("start"))
+        .select(*DOCUMENT, "window_id", "agree", "rank", start.alias("start"), F.explode(shifts).alias("shift"))
+        .groupBy(*DOCUMENT, "window_id", "agree", (F.col("start") + F.col("shift")).alias("start"))
         .agg(F.bit_or(F.expr("shiftleft(1, rank)")).alias("ranks"))
         .where((F.col("ranks") == F.expr("shiftleft(1, agree) - 1")) & (F.col("start") >= -slop))
     )
-    return agreed
 
 
 def find_passages(
@@ -86,7 +89,7 @@ def find_passages(
     index = build_index(docs, small_or_shuffled(vocabulary, 64), key=key, text=text)
     found = (
         candidates(index, windows, slop)
-        .join(small_or_shuffled(windows, 512), "window")
+        .join(small_or_shuffled(windows.withColumn("window_id", F.xxhash64("window")), 512), "window_id")
         .groupBy(*DOCUMENT)
         .agg(F.collect_list(F.struct("start", "window", "items")).alias("places"))
     )
