@@ -7,7 +7,7 @@ through the windows around the fingerprint: each that an earlier place also has
 and overlapping repeats make up the whole run. Its lines are deleted at all places but the
 first (smallest key, then position).
 
-A line takes the blank lines behind it along. White space at its ends doesn't count in
+A line takes the blank lines behind it along, and what is left has one break between lines. White space at its ends doesn't count in
 comparisons. Defined results: null texts stay null; texts of fewer lines than a run stay as
 they are; rows that repeat key and text are one document, and stay alike.
 """
@@ -17,8 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Before each line that has something on it, unless it is the first.
-LINE_START = r"(?<=\n)(?=[ \t\r]*[^ \t\r\n])"
+#: The break before each line that has something on it.
+LINE_BREAK = r"\n(?=[ \t\r]*[^ \t\r\n])"
 DOCUMENT = ["_key", "_text_hash"]
 
 
@@ -28,7 +28,7 @@ def _keyed(docs: DataFrame, key: str, text: str) -> list:
 
 def repeated_windows(docs: DataFrame, *, run_lines: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(_key, _text_hash, at): the windows, by their first line from 0, that also stand earlier."""
-    hashed = F.transform(F.split(text, LINE_START), lambda line, i: F.struct(F.xxhash64(F.trim(F.translate(line, "\t\r\n", "   "))).alias("hash"), i.alias("line")))
+    hashed = F.transform(F.split(text, LINE_BREAK), lambda line, i: F.struct(F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("hash"), i.alias("line")))
     starts = F.sequence(F.lit(1), F.size("lines") - run_lines + 1)
 
     def window(i):
@@ -63,9 +63,9 @@ def remove_repeated_runs(docs: DataFrame, *, run_lines: int = 3, key: str = "doc
     rows = docs.select(F.struct("*").alias("row"), *_keyed(docs, key, text))
     joined = rows.alias("d").join(repeats.alias("r"), F.expr("d._key <=> r._key AND d._text_hash = r._text_hash"), "left")
     whole = F.col("row").getField(text)
-    lines = F.split(whole, LINE_START)
+    lines = F.split(whole, LINE_BREAK)
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone"))
-    left = F.when(F.col("gone").isNull(), whole).otherwise(F.concat_ws("", F.transform(kept, lambda i: lines[i])))
+    left = F.when(F.col("gone").isNull(), whole).otherwise(F.concat_ws("\n", F.transform(kept, lambda i: lines[i])))
     return joined.select(
         "row", left.alias("text"), F.when(whole.isNull() | (whole == ""), 0).otherwise(F.size(lines)).alias("n_lines"),
         F.coalesce(F.size("gone"), F.lit(0)).alias("n_removed"),
