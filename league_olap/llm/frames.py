@@ -77,6 +77,15 @@ def _sizes(column: pa.Array) -> list[int]:
     return pc.fill_null((pc.list_value_length if nested else pc.binary_length)(column), 0).to_pylist()
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values. Lists of numbers go by way of numpy, which takes a tenth of the time."""
+    if not pa.types.is_list(column.type) or not pa.types.is_primitive(column.type.value_type) or column.values.null_count:
+        return column.to_pylist()
+    numbers, edges = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    missing = column.is_null().to_pylist()
+    return [None if none else numbers[a:b].tolist() for none, a, b in zip(missing, edges[:-1], edges[1:], strict=True)]
+
+
 def map_column(
     df: DataFrame,
     column: str | tuple[str, ...],
@@ -104,7 +113,7 @@ def map_column(
             for i, size in enumerate([*sizes, 0]):
                 if i > start and (filled + size > chunk_bytes or i == len(sizes)):
                     part = batch.slice(start, i - start)
-                    cells = compute(*(part.column(c).to_pylist() for c in range(len(keep), part.num_columns)))
+                    cells = compute(*(_values(part.column(c)) for c in range(len(keep), part.num_columns)))
                     yield pa.RecordBatch.from_arrays([*part.columns[: len(keep)], *cells], names=names)
                     start, filled = i, 0
                 filled += size
