@@ -41,6 +41,9 @@ KNOWN = 1 << 16
 STATE, WINDOW, LANES = 32, 32, 256
 END = b""
 SEED = 42
+#: Text bytes scored at a time. A long text takes one lane from start to end, so many others
+#: have to be at hand to fill the lanes beside it.
+SCORED_BYTES = 16 << 20
 #: Rows of logits that stay in a core's cache.
 BLOCK = 512
 #: Distinct words that a counting task holds before it hands them on.
@@ -381,7 +384,7 @@ def score(docs: DataFrame, training: Column, *, key: str = "doc_id", text: str =
 
     added = "n_tokens long, n_known long, counted double, score double, rare array<long>"
     numbered = docs.select(key, text, F.monotonically_increasing_id().alias("_row"))
-    scored = stored(map_column(numbered, text, kernel, added, (key, "_row")), "scored")
+    scored = stored(map_column(numbered, text, kernel, added, (key, "_row"), chunk_bytes=SCORED_BYTES), "scored")
     rare = (
         scored.select("_row", F.explode("rare").alias("hash"))
         .join(counts.select(F.xxhash64("word").alias("hash"), "n"), "hash", "left")
