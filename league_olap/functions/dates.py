@@ -20,6 +20,12 @@ def calendar_date(text: Column | str) -> Column:
     return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
 
 
+def birth_date(text: Column | str) -> Column:
+    """A birthday written as ``calendar_date`` reads it, or as ``dd/MM/yyyy``, to DATE."""
+    day = F.regexp_extract(text, r"^\s*([0-9]{2}/[0-9]{2}/[0-9]{4})\s*$", 1)
+    return F.coalesce(calendar_date(text), F.try_to_date(F.nullif(day, F.lit("")), "dd/MM/yyyy"))
+
+
 def season_label(day: Column | str) -> Column:
     """The July-to-June season of a DATE, labelled ``2024/2025``; NULL for a NULL date."""
     d = F.col(day) if isinstance(day, str) else day

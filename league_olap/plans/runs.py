@@ -18,7 +18,7 @@ from league_olap.operators import merge as merge_ops
 from league_olap.operators import paging, sinks
 from league_olap.functions import feed_birthday
 from league_olap.operators.ordinal import with_ordinal
-from league_olap.plans import model, reports, resolver
+from league_olap.plans import model, records, reports, resolver
 from league_olap.sources import alias_csv, by_path, feeds, fetch
 
 
@@ -319,7 +319,7 @@ def load_match_table(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- keys and merges
 
-DELIVERY_ORDER = ["fetched_at", "doc_id", "pos"]
+DELIVERY_ORDER = records.DELIVERY_ORDER
 
 
 def merge_match_records(spark: SparkSession, root: str) -> DataFrame:
@@ -330,6 +330,46 @@ def merge_match_records(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def match_record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Add new deliveries of the feed to the log of all deliveries, and derive from the log
+    every version of each match record with the time it was valid.
+
+    The log keeps what the feed no longer holds, so a late delivery can still split an
+    earlier version. Only deliveries that the log lacks are written."""
+    log = _target(spark, root, "state", "match_deliveries")
+    place = ["doc_id", "pos"]
+    new = _read(spark, root, "match_feed")
+    known = sinks.read_if_exists(spark, log, new.schema)
+    if known is not None:
+        new = new.join(known.select(*place), place, "left_anti").select(*new.columns)
+    new.write.mode("append").parquet(log)
+    history = records.record_history(spark.read.schema(new.schema).parquet(log))
+    return merge_ops.write_version(history, _target(spark, root, "state", "match_history"))
+
+
+def match_source_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Matches that the feed and the relational match table do not agree on."""
+    return records.match_source_diff(
+        _read(spark, root, "match_feed"), _read(spark, root, "match_table"), _read(spark, root, "alias_feed"), dim_teams(spark, root)
+    )
+
+
+def report_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """The record of every two clubs against each other, over all seasons."""
+    return records.head_to_head(_read(spark, root, "match_feed"), _read(spark, root, "alias_feed"), dim_teams(spark, root))
+
+
+def dim_players(spark: SparkSession, root: str) -> DataFrame:
+    """The player dimension from the documents of both player gateways, written as a table."""
+    docs = _read(spark, root, "feed_documents")
+    keep = ("doc_id", "fetched_at")
+    columns = [c.name for c in by_path.PLAYER_PATHS]
+    camel = feeds.json_records(docs.where(F.col("feed") == "players"), schemas.PLAYER_RECORD, keep=keep)
+    camel = camel.select(*keep, "pos", *(F.col(schemas.PLAYER_RECORD[i].name).alias(c) for i, c in enumerate(columns)))
+    snake = by_path.shred(docs.where(F.col("feed") == "players_path"), by_path.PLAYER_PATHS, keep=keep)
+    return sinks.replace_table(records.dim_players(camel.unionByName(snake)), _target(spark, root, "model", "dim_players"))
+
+
 def assign_match_serial(spark: SparkSession, root: str) -> DataFrame:
     """A dense 1..N serial over all landed match rows in delivery order."""
     matches = _read(spark, root, "match_feed")
