@@ -26,9 +26,7 @@ def latest_by_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return merged.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(*df.columns)
 
 
-VERSION = "version-"
-# Versions written by this process, by table.
-_written: dict[str, list[str]] = {}
+VERSION, TURNS = "version-", ("a", "b")
 
 # The state's partition column is named for its bucket count, so every later upsert
 # finds the layout in the table itself.
@@ -125,27 +123,28 @@ def _swap_in(spark: SparkSession, staging: str, write: Callable[[], None]) -> No
     sinks.remove_own_folder(spark, staging)
 
 
-def read_version(spark: SparkSession, target: str) -> DataFrame | None:
-    """The table that was last committed under ``target``, or None.
+def _committed(spark: SparkSession, target: str) -> list[str]:
+    """Folders of finished versions, oldest first. Spark puts ``_SUCCESS`` into a folder when
+    all its files are in place, so one that a stop cut short is not among them."""
+    found = [(at, name) for name, at in sinks.folders(spark, target) if at is not None and name.startswith(VERSION)]
+    return [name for _, name in sorted(found)]
+
 
-    Every version is a folder of its own. Spark puts ``_SUCCESS`` into it when all its
-    files are in place, so a version that a stop cut short is never read."""
-    committed = [name for name, done in sinks.folders(spark, target) if done and name.startswith(VERSION)]
-    return spark.read.parquet(posixpath.join(target, max(committed))) if committed else None
+def read_version(spark: SparkSession, target: str) -> DataFrame | None:
+    """The table that was last committed under ``target``, or None."""
+    committed = _committed(spark, target)
+    return spark.read.parquet(posixpath.join(target, committed[-1])) if committed else None
 
 
 def write_version(df: DataFrame, target: str) -> DataFrame:
-    """Write ``df`` as the next version under ``target`` and return it. Of the versions
-    that this session wrote, the one before stays for readers that still use it."""
+    """Write ``df`` as the new version of the table at ``target`` and return it.
+
+    Versions take turns in two folders, so the one before stays whole until the next write
+    and old ones don't pile up. One writer at a time."""
     spark = df.sparkSession
-    names = [name for name, _ in sinks.folders(spark, target) if name.startswith(VERSION)]
-    number = int(max(names)[len(VERSION):]) + 1 if names else 0
-    path = posixpath.join(target, f"{VERSION}{number:012d}")
-    df.write.parquet(path)
-    mine = _written.setdefault(target, [])
-    mine.append(path)
-    while len(mine) > 2:
-        sinks.remove_own_folder(spark, mine.pop(0))
+    newest = _committed(spark, target)[-1:]
+    path = posixpath.join(target, next(VERSION + turn for turn in TURNS if VERSION + turn not in newest))
+    df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

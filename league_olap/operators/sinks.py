@@ -20,14 +20,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    """(name, whether Spark finished writing it) of each folder in ``path``."""
+def folders(spark: SparkSession, path: str) -> list[tuple[str, int | None]]:
+    """(name, when Spark finished writing it, or None) of each folder in ``path``."""
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return []
-    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    inside = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     found = [status.getPath() for status in fs.listStatus(hpath) if status.isDirectory()]
-    return [(p.getName(), bool(fs.exists(done(p, "_SUCCESS")))) for p in found]
+    marks = [(p.getName(), inside(p, "_SUCCESS")) for p in found]
+    return [(name, fs.getFileStatus(mark).getModificationTime() if fs.exists(mark) else None) for name, mark in marks]
 
 
 def read_if_exists(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import posixpath
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -245,6 +246,44 @@ def publish_standings_collection(spark: SparkSession, root: str, target: str | N
     return standings_collection(star, target or _dir(spark, root, "published", "team_standings"))
 
 
+def write_release(star: StarSchema, target: str) -> DataFrame:
+    """Publish every collection of a star schema as one release at ``target``.
+
+    All pages are written as one table and committed at once, so a reader of
+    ``merge.read_version(spark, target)`` finds the last release or the new one, each whole.
+    Datasets that two collections share are paged once. Returns (collection, page_count,
+    row_count), counted from what was written."""
+
+    def pages(df: DataFrame, order, collections: tuple[str, ...], unique: bool) -> DataFrame:
+        found = paging.json_pages(df, order, unique_order=unique)
+        return found.select(F.explode(F.array(*map(F.lit, collections))).alias("collection"), "page_no", "doc")
+
+    table = reports.standings_rank(star.fact_team_matches)
+    parts = [
+        pages(star.fact_matches, _all_columns(star.fact_matches), ("fb_fact_matches",), False),
+        pages(star.fact_team_matches, _all_columns(star.fact_team_matches), ("fb_fact_team_matches",), False),
+        pages(star.matches_mapped, _all_columns(star.matches_mapped), ("fb_matches_mapped", "matches"), False),
+        # The aggregate's leading columns are its key, so no two rows tie.
+        pages(star.agg_team_month, _all_columns(star.agg_team_month), ("fb_agg_team_month", "team-month"), True),
+        pages(table, runs.standings_page_order(), ("team-standings",), True),
+    ]
+    written = merge.write_version(reduce(DataFrame.unionByName, parts), target)
+    spark = written.sparkSession
+    names = spark.createDataFrame([(name,) for name in RELEASED], "collection string")
+    items = F.get_json_object("doc", "$.count").cast("long")
+    counts = written.groupBy("collection").agg(F.count(F.lit(1)).alias("page_count"), F.sum(items).alias("row_count"))
+    return names.join(counts, "collection", "left").na.fill(0, ["page_count", "row_count"])
+
+
+RELEASED = (*PUBLIC_ALIASES.values(), "matches", "team-month", "team-standings")
+
+
+def publish_release(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Publish all collections together, from one reading of the feeds, at a place that stays
+    the same from run to run."""
+    return write_release(StarSchema.from_feeds_once(spark, root), target or _dir(spark, root, "release"))
+
+
 # ---------------------------------------------------------------- SQL access
 
 VIEW_ORDER = (
@@ -373,7 +412,7 @@ def default_run_id(spark: SparkSession, root: str, now: dt.datetime | None = Non
 
 def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Land all feeds, audit and load sources, rebuild the star schema, rerun reports
-    and republish collections.
+    and republish collections at their fixed place (see ``publish_release``).
 
     Reports and publications read the star schema that the run has written, not the
     raw feeds. After each step a marker is written under the run's folder; a rerun of
@@ -385,7 +424,7 @@ def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -
     run_dir = _dir(spark, root, "nightly", run_id)
     base = catalog.warehouse(spark, root)
     model_dir = posixpath.join(run_dir, "model")
-    published = posixpath.join(run_dir, "published")
+    dashboard = posixpath.join(run_dir, "dashboard")
 
     def star() -> StarSchema:
         return StarSchema.from_folder(spark, model_dir)
@@ -433,13 +472,10 @@ def nightly_refresh(spark: SparkSession, root: str, run_id: str | None = None) -
         (
             LAST_STEP,
             lambda: [
-                write_model_view_pages(spark, star(), posixpath.join(published, "model_views")),
-                matches_collection(star(), posixpath.join(published, "matches")),
-                team_month_collection(star(), posixpath.join(published, "team_month")),
-                standings_collection(star(), posixpath.join(published, "team_standings")),
-                write_dashboard(spark, star(), posixpath.join(run_dir, "dashboard")).collect(),
+                write_dashboard(spark, star(), dashboard).collect(),
+                sinks.replace_table(write_release(star(), _dir(spark, root, "release")), posixpath.join(run_dir, "release")),
             ],
-            counts({n: posixpath.join(published, n) for n in ("model_views", "matches", "team_month", "team_standings")}),
+            counts({"release": posixpath.join(run_dir, "release")} | {n: posixpath.join(dashboard, n) for n in DASHBOARD_NAMES}),
         ),
     ]
     summaries = []

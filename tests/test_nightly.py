@@ -32,7 +32,7 @@ def test_failed_run_resumes_at_the_failed_step(spark, monkeypatch):
     rows = jobs.nightly_refresh(spark, root, run_id).collect()
     assert rebuilt == []
     assert {r.step for r in rows} == STEPS
-    assert all(r.row_count > 0 for r in rows if r.dataset in ("fact_matches", "report_standings", "matches"))
+    assert all(r.row_count > 0 for r in rows if r.dataset in ("fact_matches", "report_standings", "report_matches_grid", "release"))
 
 
 def test_finished_run_starts_a_new_one(spark, tmp_path):

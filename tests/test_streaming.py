@@ -98,7 +98,7 @@ def test_a_stop_while_writing_loses_nothing(spark, tmp_path, monkeypatch, stream
 
     def cut_short(df, target):
         write(df, target)
-        newest = max((tmp_path / target).glob("version-*"))
+        newest = max((tmp_path / target).glob("version-*"), key=lambda folder: folder.stat().st_mtime_ns)
         (newest / "_SUCCESS").rename(newest / "not_committed")
         raise RuntimeError("stopped here by the test")
 
