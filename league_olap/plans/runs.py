@@ -144,7 +144,8 @@ def standings_page_order():
 
 def page_standings(spark: SparkSession, root: str, page_no: int = 2, page_size: int = paging.PAGE_SIZE) -> DataFrame:
     """One page of the league table, as the paged standings endpoint serves it."""
-    return paging.page(report_standings(spark, root), standings_page_order(), page_no, page_size, unique_order=True)
+    last = page_no * page_size
+    return report_standings(spark, root).where(F.col("row_num_pos").between(last - page_size + 1, last)).orderBy("row_num_pos")
 
 
 # ---------------------------------------------------------------- resolver diagnostics
