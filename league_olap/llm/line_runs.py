@@ -7,9 +7,10 @@ through the windows around the fingerprint: each that an earlier place also has
 and overlapping repeats make up the whole run. Its lines are deleted at all places but the
 first (smallest key, then position).
 
+A run counts from ``run_lines`` lines on, or from ``run_words`` words on, be they on one line.
+
 A line takes the blank lines behind it along, and what is left has one break between lines. White space at its ends doesn't count in
-comparisons. Defined results: null texts stay null; texts of fewer lines than a run stay as
-they are; rows that repeat key and text are one document, and stay alike.
+comparisons. Words are what spaces and tabs part. Defined results: null texts stay null; rows that repeat key and text are one document, and stay alike.
 """
 
 from __future__ import annotations
@@ -26,39 +27,45 @@ def _keyed(docs: DataFrame, key: str, text: str) -> list:
     return [F.col(key).alias("_key"), F.xxhash64(text).alias("_text_hash")]
 
 
-def repeated_windows(docs: DataFrame, *, run_lines: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(_key, _text_hash, at): the windows, by their first line from 0, that also stand earlier."""
-    hashed = F.transform(F.split(text, LINE_BREAK), lambda line, i: F.struct(F.xxhash64(F.btrim(line, F.lit(" \t\r\n"))).alias("hash"), i.alias("line")))
-    starts = F.sequence(F.lit(1), F.size("lines") - run_lines + 1)
+def repeated_windows(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """(_key, _text_hash, at, n): the windows of n lines, by their first line from 0, that also
+    stand earlier. Windows have ``run_lines`` lines, or fewer that hold ``run_words`` words."""
+
+    def measured(line):
+        line = F.btrim(line, F.lit(" \t\r\n"))
+        words = F.size(F.array_remove(F.split(F.replace(line, F.lit("\t"), F.lit(" ")), " "), ""))
+        return F.struct(F.xxhash64(line).alias("hash"), words.alias("words"))
+
+    def of_lines(n: int):
+        def long_enough(i):
+            return F.aggregate(F.slice("lines.words", i, n), F.lit(0), lambda total, words: total + words) >= run_words
 
-    def window(i):
-        part = F.slice("lines", i, run_lines)
-        return F.struct((i - 1).alias("at"), F.array_min(part).alias("least"), F.xxhash64(part["hash"]).alias("content"))
+        starts = F.when(F.size("lines") >= n, F.sequence(F.lit(1), F.size("lines") - n + 1)).otherwise(F.array().cast("array<int>"))
+        starts = starts if n == run_lines else F.filter(starts, long_enough)
+        return F.transform(starts, lambda i: F.struct((i - 1).alias("at"), F.lit(n).alias("n"), F.xxhash64(F.slice("lines.hash", i, n)).alias("content")))
 
     windows = (
-        docs.select(*_keyed(docs, key, text), hashed.alias("lines"))
-        .where(F.size("lines") >= run_lines)
-        .select(*DOCUMENT, F.inline(F.transform(starts, window)))
-        .select(*DOCUMENT, "at", F.col("least.hash").alias("fingerprint"), "content")
+        docs.select(*_keyed(docs, key, text), F.transform(F.split(text, LINE_BREAK), measured).alias("lines"))
+        .select(*DOCUMENT, F.inline(F.concat(*(of_lines(n) for n in range(1, run_lines + 1)))))
     )
     place = F.struct(*DOCUMENT, "at")
     first = (
-        windows.groupBy("fingerprint", "content")
+        windows.groupBy("content")
         .agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where(F.col("first") != F.col("last"))
         .drop("last")
     )
-    return windows.join(first, ["fingerprint", "content"]).where(place > F.col("first")).select(*DOCUMENT, "at")
+    return windows.join(first, "content").where(place > F.col("first")).select(*DOCUMENT, "at", "n")
 
 
-def remove_repeated_runs(docs: DataFrame, *, run_lines: int = 3, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_runs(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as a struct column ``row``, with the ``text`` that is left, its
     ``n_lines`` before, and ``n_removed`` lines."""
     repeats = (
-        repeated_windows(docs, run_lines=run_lines, key=key, text=text)
+        repeated_windows(docs, run_lines=run_lines, run_words=run_words, key=key, text=text)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set("at").alias("at"))
-        .select(*DOCUMENT, F.array_distinct(F.flatten(F.transform("at", lambda a: F.sequence(a, a + run_lines - 1)))).alias("gone"))
+        .agg(F.collect_set(F.struct("at", "n")).alias("windows"))
+        .select(*DOCUMENT, F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w["at"], w["at"] + w["n"] - 1)))).alias("gone"))
     )
     rows = docs.select(F.struct("*").alias("row"), *_keyed(docs, key, text))
     joined = rows.alias("d").join(repeats.alias("r"), F.expr("d._key <=> r._key AND d._text_hash = r._text_hash"), "left")

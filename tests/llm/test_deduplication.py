@@ -31,6 +31,14 @@ def test_later_line_runs_go(spark, texts):
         assert got[row] == (row[1], 0)
 
 
+def test_long_passages_on_one_or_two_lines_go(texts):
+    long, half, other = (" ".join(f"{word}{i}" for i in range(n)) for word, n in (("a", 50), ("b", 25), ("c", 25)))
+    short = " ".join(f"d{i}" for i in range(49))
+    rows = [(1, "\n".join(["top", long, "mid", half, other, "low", short])), (2, long), (3, f"new\n{half}\n{other}"), (4, half), (5, f"{short}\nend"), (6, f"{long}\nmid")]
+    got = {r.row.doc_id: (r.text, r.n_removed) for r in line_runs.remove_repeated_runs(texts(rows)).collect()}
+    assert got == {1: (rows[0][1], 0), 2: ("", 1), 3: ("new", 2), 4: (half, 0), 5: (rows[4][1], 0), 6: ("", 2)}
+
+
 def test_line_runs_of_an_empty_table(texts):
     assert line_runs.remove_repeated_runs(texts([])).count() == 0
 
