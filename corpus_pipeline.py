@@ -15,12 +15,13 @@ from league_olap.llm.frames import table
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told; those without any letter go. Missing language
-    labels are filled with the identified language."""
+    """Documents with any letter. Missing language labels are filled with the identified
+    language; they stay missing where no document has a label to learn from."""
     model = language_id.fit(docs)
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = language_id.identify(rows, model, keep=("row",)).where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return found.select(*(F.coalesce("row.lang", "lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
+    found = language_id.identify(rows, model, keep=("row",)).where("lettered")
+    told = F.nullif("lang_pred", F.lit(language_id.UNDETERMINED))
+    return found.select(*(F.coalesce("row.lang", told).alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ LETTER = re.compile(r"[^\W\d_]")
 SLOPE = 3.0
 
 
+def lettered(texts: list[str | None]) -> np.ndarray:
+    """Whether each text has a letter."""
+    return np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+
+
 def shares(texts: list[str | None]) -> np.ndarray:
     """Share of each hashed n-gram in each text."""
     grams = Grams(texts, SHORTEST, LONGEST, BITS)
@@ -105,7 +110,7 @@ class LanguageModel:
             within = self._choose(self.families[name], for_first, size)[rows]
             language[rows] = np.array(self.families[name], object)[within.argmax(axis=1)]
             score[rows] *= within.max(axis=1)
-        blank = np.array([not (t and LETTER.search(t)) for t in texts], bool)
+        blank = ~lettered(texts)
         language[blank] = UNDETERMINED
         score[blank] = 0
         return language.tolist(), score
@@ -150,16 +155,17 @@ def fit(labelled: DataFrame, *, text: str = "text", label: str = "lang", sample:
 
 
 def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The ``keep`` columns, ``lang_pred`` and ``score`` (0 to 1) of every whole text."""
+    """The ``keep`` columns, ``lang_pred``, ``score`` (0 to 1) and ``lettered`` (whether there is
+    any letter) of every whole text."""
 
     def kernel():
         def run(texts: list) -> list[pa.Array]:
             language, score = model.predict(texts)
-            return [pa.array(language, pa.string()), pa.array(score, pa.float64())]
+            return [pa.array(language, pa.string()), pa.array(score, pa.float64()), pa.array(lettered(texts), pa.bool_())]
 
         return run
 
-    return map_column(docs, text, kernel, "lang_pred string, score double", keep)
+    return map_column(docs, text, kernel, "lang_pred string, score double, lettered boolean", keep)
 
 
 def training_rows(docs: DataFrame, held_out: Column) -> DataFrame:

@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from league_olap.llm import language_id, nearest, recurrent_lm, toxicity
 
 SYLLABLES = {"en": ["the", "ing", "wh", "ed"], "de": ["sch", "ung", "ü", "ein"], "fr": ["eau", "é", "que", "oi"], "es": ["ción", "ñ", "ll", "os"]}
@@ -35,6 +36,11 @@ def test_languages_without_labels(spark):
     assert language_id.identify(docs, language_id.fit(docs)).first().lang_pred == "und"
 
 
+def test_documents_stay_where_no_language_is_labelled(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "123 --", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [tuple(x) for x in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [(1, "some text", None)]
+
+
 def test_toxicity_of_held_out_texts(spark):
     r = random.Random(2)
     rows = [(i, made_up("en", r, 60) + (" rotten" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]  # the marked word is made up
