@@ -66,6 +66,15 @@ def fold(key: str | Column, folds: int) -> Column:
     return F.coalesce(F.crc32(key.cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def hashed_sample(rows: DataFrame, share: float | Column) -> DataFrame:
+    """About ``share`` of ``rows``, whatever their partitions, in an order that each run repeats.
+
+    Rows are chosen by a hash of all their columns. So have a key among them: else copies of a
+    text, or rows without one, come all together or not at all. Rows alike in all columns are one."""
+    number = F.xxhash64(*rows.columns)
+    return rows.where(F.pmod(number, F.lit(1 << 40)) < F.lit(1 << 40) * share).distinct().orderBy(number, *rows.columns)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z, and no other letters, in lower case. Null: empty."""
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"

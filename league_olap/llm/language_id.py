@@ -6,7 +6,7 @@ Features are the shares of hashed character n-grams in the whole text, so a text
 is the mean of its n-grams' weights and no feature vector is built for prediction.
 
 The machines are fitted on a bounded sample: about ``sample`` labelled texts of each
-language, chosen by a hash of the row. Defined results: a text that is null or has no letter is ``und``
+language, chosen by a hash of key and text. Defined results: a text that is null or has no letter is ``und``
 with score 0, as is every text if nothing is labelled; languages that no family names are
 families of their own.
 """
@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from league_olap.llm.frames import map_column
+from league_olap.llm.frames import hashed_sample, map_column
 from league_olap.llm.ngrams import Grams
 
 UNDETERMINED = "und"
@@ -116,14 +116,14 @@ class LanguageModel:
         return language.tolist(), score
 
 
-def fit(labelled: DataFrame, *, text: str = "text", label: str = "lang", sample: int = 500) -> LanguageModel:
+def fit(labelled: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "lang", sample: int = 500) -> LanguageModel:
     """Fit on about ``sample`` texts of each language among ``labelled``."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
+    rows = labelled.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(label).alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return LanguageModel({}, [], np.zeros((1 << BITS, 0)), np.zeros(0))
     share = F.element_at(F.create_map(*(F.lit(v) for k, n in sizes.items() for v in (k, min(1.0, sample / n)))), F.col("label"))
-    picked = rows.where(F.pmod(F.xxhash64("text", "label"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * sample * len(sizes))
+    picked = hashed_sample(rows, share)
 
     def kernel():
         return lambda texts: [pa.array([row.tobytes() for row in shares(texts)], pa.binary())]
@@ -169,4 +169,4 @@ def identify(docs: DataFrame, model: LanguageModel, *, text: str = "text", keep:
 
 
 def training_rows(docs: DataFrame, held_out: Column) -> DataFrame:
-    return docs.where(~held_out).select("text", "lang")
+    return docs.where(~held_out).select("doc_id", "text", "lang")

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from league_olap.catalog import scratch
-from league_olap.llm.frames import map_column, ship_modules
+from league_olap.llm.frames import hashed_sample, map_column, ship_modules
 
 #: Words with a symbol of their own, in classes of CLASS_WORDS; the first is the end of a text.
 FREQUENT, CLASS_WORDS = 4096, 64
@@ -307,7 +307,7 @@ class LanguageModel:
 
 
 def fit(texts: DataFrame, counts: DataFrame, *, sample: int = 600) -> LanguageModel:
-    """Fit on the stored ``counts`` of all training texts and a sample of about ``sample``."""
+    """Fit on rows of (key, text): the stored ``counts`` of all and a sample of about ``sample``."""
     facts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("word") == "", F.col("n"))), F.lit(0))).first()
     top = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(KNOWN - 1).collect()
     words = [END, *(r["word"].encode("utf-8") for r in top)]
@@ -328,8 +328,7 @@ def fit(texts: DataFrame, counts: DataFrame, *, sample: int = 600) -> LanguageMo
     network = Network.fresh(share / share.sum(), frequent / frequent.sum(axis=1, keepdims=True))
     model = LanguageModel(network, words, known, int(facts[0]), int(facts[1]), mass)
     if facts[2]:
-        part = min(1.0, sample / facts[2])
-        picked = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) <= part * (1 << 20)).limit(2 * sample)
+        picked = hashed_sample(texts, min(1.0, sample / facts[2]))
         read = model.reader
 
         def kernel():
@@ -352,7 +351,7 @@ def score(docs: DataFrame, training: Column, *, key: str = "doc_id", text: str =
         df.write.parquet(path)
         return spark.read.parquet(path)
 
-    texts = docs.where(training).select(F.col(text).alias("text"))
+    texts = docs.where(training).select(F.col(key).alias("key"), F.col(text).alias("text"))
     counts = stored(word_counts(texts), "word-counts")
     model = fit(texts, counts)
     rest = np.log10(model.tokens + 0.5 * (model.distinct + 1))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from league_olap.llm import language_id, nearest, recurrent_lm, toxicity
+from league_olap.llm.frames import hashed_sample
 
 SYLLABLES = {"en": ["the", "ing", "wh", "ed"], "de": ["sch", "ung", "ü", "ein"], "fr": ["eau", "é", "que", "oi"], "es": ["ción", "ñ", "ll", "os"]}
 
@@ -41,6 +42,22 @@ def test_documents_stay_where_no_language_is_labelled(spark):
     assert [tuple(x) for x in corpus_pipeline.keep_languages(spark, docs, "").collect()] == [(1, "some text", None)]
 
 
+def test_samples_have_their_share_of_missing_and_copied_texts(spark):
+    rows = spark.range(6000).select(F.col("id").alias("key"), F.when(F.col("id") % 3 == 1, "copy").when(F.col("id") % 3 == 2, F.col("id").cast("string")).alias("text"))
+    picked = hashed_sample(rows, 0.1).collect()
+    kinds = Counter(x.key % 3 for x in picked)
+    assert all(150 < kinds[k] < 250 for k in range(3))
+    assert picked == hashed_sample(rows.repartition(5), 0.1).collect()
+
+
+def test_missing_texts_leave_the_learned_texts_alone(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(recurrent_lm, "fit_network", lambda network, texts, **_: learned.extend(texts) or network)
+    texts = spark.range(4000).select(F.col("id").alias("key"), F.when(F.col("id") >= 2000, "some words").alias("text")).coalesce(1)
+    recurrent_lm.fit(texts, recurrent_lm.word_counts(texts), sample=400)
+    assert 150 < sum(len(t) > 1 for t in learned) < 250 and 300 < len(learned) < 500
+
+
 def test_toxicity_of_held_out_texts(spark):
     r = random.Random(2)
     rows = [(i, made_up("en", r, 60) + (" rotten" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]  # the marked word is made up
