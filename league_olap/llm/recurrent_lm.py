@@ -41,6 +41,8 @@ KNOWN = 1 << 16
 STATE, WINDOW, LANES = 32, 32, 256
 END = b""
 SEED = 42
+#: Symbols of a text that are learned in one go; longer texts are cut, and their parts fill several lanes.
+STRETCH = 512
 #: Text bytes scored at a time. A long text takes one lane from start to end, so many others
 #: have to be at hand to fill the lanes beside it.
 SCORED_BYTES = 16 << 20
@@ -140,7 +142,7 @@ class Network:
 
     def gradients(self, symbols: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of the mean loss over one window (steps by lanes), and the last state.
-        ``fresh`` marks where a text starts and the state is empty."""
+        ``fresh`` marks where a text starts and the state is empty. Targets below 0 don't count."""
         p, steps = self.p, []
         for t in range(len(symbols)):
             state = np.where(fresh[t][:, None], 0, state).astype(np.float32)
@@ -148,8 +150,9 @@ class Network:
             steps.append((state, *gates))
             state = after
             steps[-1] += (after,)
-        states = np.concatenate([s[-1] for s in steps])
-        target = targets.ravel()
+        real = np.flatnonzero(targets.ravel() >= 0)
+        states = np.concatenate([s[-1] for s in steps])[real]
+        target = targets.ravel()[real]
         size = len(target)
         g = {name: np.zeros_like(value) for name, value in p.items()}
         group = np.where(target < FREQUENT, target // CLASS_WORDS, target - FREQUENT + WORD_CLASSES)
@@ -164,7 +167,9 @@ class Network:
             error /= size
             g["w"][k], g["wb"][k] = states[rows].T @ error, error.sum(axis=0)
             back[rows] += error @ p["w"][k].T
-        back = back.reshape(*symbols.shape, STATE)
+        everywhere = np.zeros((symbols.size, STATE), back.dtype)
+        everywhere[real] = back
+        back = everywhere.reshape(*symbols.shape, STATE)
         later = np.zeros_like(state)
         given = np.zeros((*symbols.shape, 3 * STATE), np.float32)
         for t in range(len(symbols) - 1, -1, -1):
@@ -209,11 +214,19 @@ def _given(target: np.ndarray, fresh: np.ndarray) -> np.ndarray:
     return np.where(fresh, 0, before)
 
 
+def in_stretches(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Targets in lanes as for ``in_lanes``, the symbol before each, and where the state is empty:
+    at the start of texts, and of the further parts of long ones."""
+    parts = [(t[at : at + STRETCH], t[at - 1] if at else 0) for t in texts for at in range(0, len(t), STRETCH)]
+    target, owner, fresh = in_lanes([part for part, _ in parts], min(lanes, max(1, len(parts))))
+    given = _given(target, fresh)
+    given[fresh] = np.array([before for _, before in parts], np.int32)[owner[fresh]]
+    return target, given, fresh
+
+
 def fit_network(network: Network, texts: list[np.ndarray], passes: int = 3, lanes: int = 64, rate: float = 0.01) -> Network:
     """Adam steps over windows, the state carried on from one to the next."""
-    target, _, fresh = in_lanes(texts, min(lanes, max(1, len(texts))))
-    target = target[: len(target) - len(target) % WINDOW or len(target)]
-    target, given, fresh = np.maximum(target, 0), _given(target, fresh[: len(target)]), fresh[: len(target)]
+    target, given, fresh = in_stretches(texts, lanes)
     first = {k: np.zeros_like(v) for k, v in network.p.items()}
     second = {k: np.zeros_like(v) for k, v in network.p.items()}
     count, total = 0, passes * -(-len(target) // WINDOW)

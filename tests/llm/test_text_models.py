@@ -117,6 +117,23 @@ def test_gradients_match_differences():
         assert abs((up - down) / (2 * step) - found[name][at]) < 1e-3, name
 
 
+def test_places_after_the_last_text_teach_nothing():
+    network = recurrent_lm.Network.fresh(np.full(recurrent_lm.CLASSES, 1 / recurrent_lm.CLASSES), np.full((recurrent_lm.WORD_CLASSES, recurrent_lm.CLASS_WORDS), 1 / recurrent_lm.CLASS_WORDS))
+    target, fresh = np.array([[5, 900], [70, -1], [4100, -1]]), np.array([[True, True], [False, False], [False, False]])
+    found, _ = network.gradients(recurrent_lm._given(target, fresh), target, fresh, np.zeros((2, recurrent_lm.STATE), np.float32))
+    one, _ = network.gradients(recurrent_lm._given(target[:, :1], fresh[:, :1]), target[:, :1], fresh[:, :1], np.zeros((1, recurrent_lm.STATE), np.float32))
+    two, _ = network.gradients(np.array([[0]]), np.array([[900]]), np.array([[True]]), np.zeros((1, recurrent_lm.STATE), np.float32))
+    assert all(np.allclose(4 * found[k], 3 * one[k] + two[k], atol=1e-5) for k in found)
+
+
+def test_long_texts_fill_all_lanes():
+    texts = [np.arange(1, 20_001) % 4000, np.array([0])]
+    target, given, fresh = recurrent_lm.in_stretches(texts, 8)
+    assert (target >= 0).sum() == 20_001 and len(target) < 20_002 / 8 + recurrent_lm.STRETCH
+    follows = (target >= 0) & (given > 0)
+    assert ((given[follows] + 1) % 4000 == target[follows]).all() and fresh.sum() == 41
+
+
 def test_nearest_vectors_against_all(spark):
     r = np.random.default_rng(6)
     vectors = r.normal(size=(400, 12)).astype(np.float32)
