@@ -6,8 +6,9 @@ symbol in two factors: first its class, then, for frequent words, the word withi
 A rare word's share of its class is its smoothed share of the class's count over the whole
 training corpus, so texts with any words have a probability.
 
-The network is fitted by truncated backpropagation on a bounded sample of about
-``sample`` training texts; the counts cover all of them. When a text is scored, the state goes
+The network is fitted by truncated backpropagation. It starts on a sample of about ``sample``
+training texts and then learns from all of them in ROUNDS rounds: each task trains a copy on its
+own texts, and the mean of the copies goes into the next round. When a text is scored, the state goes
 on from window to window until its end.
 
 Words are split at ASCII white space, A-Z in lower case; each text ends with one more token.
@@ -43,6 +44,10 @@ END = b""
 SEED = 42
 #: Symbols of a text that are learned in one go; longer texts are cut, and their parts fill several lanes.
 STRETCH = 512
+#: Shares of the training texts after which the tasks' networks are averaged.
+ROUNDS = 4
+#: Symbols that a task trains on at a time, and that make another task worth its copy of the network.
+LEARNED = 1 << 19
 #: Text bytes scored at a time. A long text takes one lane from start to end, so many others
 #: have to be at hand to fill the lanes beside it.
 SCORED_BYTES = 16 << 20
@@ -319,8 +324,47 @@ class LanguageModel:
         return read
 
 
+def learn_everywhere(model: LanguageModel, texts: DataFrame) -> None:
+    """Train the model's network on every row of (key, text), each in one of the rounds."""
+    names = list(model.network.p)
+    tasks = max(1, model.tokens // ROUNDS // LEARNED)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read, network = model.reader(), Network({k: v.copy() for k, v in model.network.p.items()})
+        held: list[np.ndarray] = []
+        filled = total = 0
+        for text in chain.from_iterable(batch.column(0) for batch in batches):
+            held.append(read(text.as_py())[0])
+            filled += len(held[-1])
+            if filled >= LEARNED:
+                fit_network(network, held, passes=1, lanes=LANES, rate=0.003)
+                total += filled
+                held, filled = [], 0
+        if held:
+            fit_network(network, held, passes=1, lanes=LANES, rate=0.003)
+            total += filled
+        weights = np.concatenate([network.p[k].ravel() for k in names]).astype(np.float32)
+        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([total], pa.int64())], ["weights", "n"])
+
+    ship_modules(texts.sparkSession.sparkContext)
+    for part in range(ROUNDS):
+        mine = texts.where(F.pmod(F.xxhash64("key", "text"), F.lit(ROUNDS)) == part).select("text").coalesce(tasks)
+        total, n = mine.mapInArrow(learn, "weights binary, n long").rdd.treeAggregate(
+            (0.0, 0),
+            lambda sums, row: (sums[0] + np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["n"], sums[1] + row["n"]),
+            lambda a, b: (a[0] + b[0], a[1] + b[1]),
+            depth=3,
+        )
+        if n:
+            at = 0
+            for k in names:
+                old = model.network.p[k]
+                model.network.p[k] = (total[at : at + old.size] / n).astype(np.float32).reshape(old.shape)
+                at += old.size
+
+
 def fit(texts: DataFrame, counts: DataFrame, *, sample: int = 600) -> LanguageModel:
-    """Fit on rows of (key, text): the stored ``counts`` of all and a sample of about ``sample``."""
+    """Fit on rows of (key, text) and their stored ``counts``, starting with about ``sample`` rows."""
     facts = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(F.col("word") == "", F.col("n"))), F.lit(0))).first()
     top = counts.where("word != ''").orderBy(F.desc("n"), "word").limit(KNOWN - 1).collect()
     words = [END, *(r["word"].encode("utf-8") for r in top)]
@@ -350,6 +394,7 @@ def fit(texts: DataFrame, counts: DataFrame, *, sample: int = 600) -> LanguageMo
 
         symbols = map_column(picked, "text", kernel, "symbols array<int>", ()).toArrow().column(0)
         fit_network(network, [np.array(s.values) for s in symbols])
+        learn_everywhere(model, texts)
     return model
 
 

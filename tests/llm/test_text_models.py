@@ -53,6 +53,7 @@ def test_samples_have_their_share_of_missing_and_copied_texts(spark):
 def test_missing_texts_leave_the_learned_texts_alone(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(recurrent_lm, "fit_network", lambda network, texts, **_: learned.extend(texts) or network)
+    monkeypatch.setattr(recurrent_lm, "learn_everywhere", lambda model, texts: None)
     texts = spark.range(4000).select(F.col("id").alias("key"), F.when(F.col("id") >= 2000, "some words").alias("text")).coalesce(1)
     recurrent_lm.fit(texts, recurrent_lm.word_counts(texts), sample=400)
     assert 150 < sum(len(t) > 1 for t in learned) < 250 and 300 < len(learned) < 500
@@ -134,6 +135,19 @@ def test_long_texts_fill_all_lanes():
     assert ((given[follows] + 1) % 4000 == target[follows]).all() and fresh.sum() == 41
 
 
+def test_the_network_learns_from_texts_outside_the_first_sample(spark, monkeypatch):
+    r = random.Random(8)
+    rows = [(i, " ".join(["left right"] * 150 if i % 2 else r.choices(["left", "right"], k=300))) for i in range(400)]
+    texts = spark.createDataFrame(rows, "key long, text string").repartition(3)
+    counts = recurrent_lm.word_counts(texts).cache()
+    whole = recurrent_lm.fit(texts, counts, sample=4)
+    monkeypatch.setattr(recurrent_lm, "learn_everywhere", lambda model, texts: None)
+    start = recurrent_lm.fit(texts, counts, sample=4)
+    held = [start.reader()(text)[0] for _, text in rows[:100]]
+    tokens = sum(map(len, held))
+    assert recurrent_lm.log_likelihoods(whole.network, held).sum() / tokens > recurrent_lm.log_likelihoods(start.network, held).sum() / tokens + 0.01
+
+
 def test_nearest_vectors_against_all(spark):
     r = np.random.default_rng(6)
     vectors = r.normal(size=(400, 12)).astype(np.float32)
