@@ -4,6 +4,8 @@ Of the 32-byte grams in each string of ``length`` bytes, the one with the least
 string's anchor. Equal strings have equal anchors, so only texts around grams that anchor
 strings at two places or more need comparing, and each anchor's strings can be compared apart
 from all others. Texts around an anchor that are equal as a whole are counted, not compared.
+Where an anchor has more than GROUP_BYTES of different texts, as in a common phrase, its strings
+are dealt out one by one, by a digest of each, and counted; no task has to hold them all.
 
 The others are compared through the Burrows-Wheeler transform of their joint text. Starting
 with the interval of all suffixes, intervals are extended backwards by one character,
@@ -30,6 +32,8 @@ from league_olap.llm.frames import map_column, ship_modules
 GRAM = 32
 #: Bytes of text that one transform covers, unless one anchor has more.
 BLOCK_BYTES = 1 << 17
+#: Bytes of different texts around one anchor that one task compares.
+GROUP_BYTES = 4 << 20
 DOCUMENT = ("_key", "_text_hash")
 _RANDOM = np.random.default_rng(5)
 BYTE_HASH = _RANDOM.integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -206,6 +210,24 @@ def compared(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.repartition("gram").sortWithinPartitions("gram").mapInArrow(search, "gram long, around long, start int, n int")
 
 
+def counted(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as ``compared``, string by string (n is 1), for anchors with any number of pieces."""
+
+    def kernel():
+        import xxhash
+
+        def run(pieces: list) -> list[pa.Array]:
+            sizes = [max(0, len(p) - length + 1) for p in pieces]
+            digests = [xxhash.xxh3_128_digest(p[i : i + length]) for p, n in zip(pieces, sizes, strict=True) for i in range(n)]
+            return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(digests, pa.binary()))]
+
+        return run
+
+    strings = map_column(pieces, "piece", kernel, "digests array<binary>", ("gram", "around")).select("gram", "around", F.posexplode("digests").alias("start", "digest"))
+    again = strings.groupBy("digest").agg(F.count(F.lit(1)).alias("places")).where(F.col("places") > 1).select("digest")
+    return strings.join(again, "digest").select("gram", "around", "start", F.lit(1).alias("n"))
+
+
 def _cut(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """(gram, around, piece): the bytes around the wanted anchors."""
     by_document = wanted.groupBy(F.col("place._key").alias("_key"), F.col("place._text_hash").alias("_text_hash")).agg(
@@ -235,8 +257,11 @@ def remove_repeated(docs: DataFrame, *, length: int = 200, key: str = "doc_id",
     kinds = stored(
         strings.groupBy("gram", "around").agg(F.count(F.lit(1)).alias("places"), F.min(F.struct(*DOCUMENT, "start", "n")).alias("place")), "kinds"
     )
-    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds")).where(F.col("kinds") > 1).select("gram")
-    partly = compared(_cut(texts, kinds.join(several, "gram"), length), length)
+    several = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.sum(F.col("place.n") + length - 1).alias("bytes")).where(F.col("kinds") > 1)
+    several = stored(several.select("gram", (F.col("bytes") > GROUP_BYTES).alias("large")), "several")
+    partly = compared(_cut(texts, kinds.join(several.where("NOT large"), "gram"), length), length)
+    if not several.where("large").isEmpty():
+        partly = partly.unionByName(counted(_cut(texts, kinds.join(several.where("large"), "gram"), length), length))
     once = kinds.where(F.col("places") == 1).select("gram", "around")
     spans = partly.join(once, ["gram", "around"]).unionByName(
         kinds.where(F.col("places") > 1).select("gram", "around", F.lit(0).alias("start"), F.col("place.n").alias("n"))

@@ -94,7 +94,9 @@ def test_repeated_strings_of_pieces(length):
         assert [found.tolist() for found in repeated_bytes.repeated_in(pieces, length)] == expected
 
 
-def test_repeated_bytes_against_counting(texts):
+@pytest.mark.parametrize("group_bytes", [repeated_bytes.GROUP_BYTES, 500])
+def test_repeated_bytes_against_counting(texts, monkeypatch, group_bytes):
+    monkeypatch.setattr(repeated_bytes, "GROUP_BYTES", group_bytes)
     base = " ".join(sentences(60, 9))
     rows = [
         (1, base[:900]), (2, "x" + base[300:700] + "y"), (3, base[500:800] + "other" + base[100:250]), (4, "ab" * 200), (5, base[1000:1400]),
@@ -112,3 +114,18 @@ def test_repeated_bytes_against_counting(texts):
         expected[key, np.frombuffer(d, np.uint8)[~gone].tobytes(), len(d), int(gone.sum())] += 1
     got = repeated_bytes.remove_repeated(texts(rows), length=length).collect()
     assert Counter((r.doc_id, bytes(r.kept), r.n_bytes, sum(r.lengths)) for r in got) == expected
+
+
+def test_no_task_compares_all_texts_around_a_common_phrase(texts, monkeypatch):
+    monkeypatch.setattr(repeated_bytes, "GROUP_BYTES", 2000)
+    compared, seen = repeated_bytes.compared, []
+    monkeypatch.setattr(repeated_bytes, "compared", lambda pieces, length: seen.extend(pieces.collect()) or compared(pieces, length))
+    other, phrase = sentences(120, 11), " ".join(sentences(5, 12))[:150]
+    rows = [(i, " ".join(other[3 * i : 3 * i + 2]) + phrase + other[3 * i + 2] * 3) for i in range(40)]
+    rows.append((40, "new " + rows[7][1][20:300]))
+    got = {r.doc_id: sum(r.lengths) for r in repeated_bytes.remove_repeated(texts(rows)).collect()}
+    sizes = Counter()
+    for piece in seen:
+        sizes[piece.gram] += len(piece.piece)
+    assert max(sizes.values(), default=0) <= 2000
+    assert got[7] == got[40] >= 270 and sum(n > 0 for n in got.values()) == 2
