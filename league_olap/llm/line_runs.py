@@ -1,16 +1,15 @@
 """Removing runs of lines that an earlier place in the corpus already holds.
 
-Lines are hashed, and of every window of ``run_lines`` consecutive lines the smallest hash
-is a fingerprint, so places that share a run of that many lines share a fingerprint. Only
-fingerprints seen at two places or more go on. There, the match is extended both ways
-through the windows around the fingerprint: each that an earlier place also has is a repeat,
-and overlapping repeats make up the whole run. Its lines are deleted at all places but the
-first (smallest key, then position).
+Every window of consecutive lines that is long enough to count is hashed as a whole. Windows
+that an earlier place also has are repeats, and overlapping repeats make up the whole run. Its
+lines are deleted at all places but the first (smallest key, then position).
 
 A run counts from ``run_lines`` lines on, or from ``run_words`` words on, be they on one line.
 
-A line takes the blank lines behind it along, and what is left has one break between lines. White space at its ends doesn't count in
-comparisons. Words are what spaces and tabs part. Defined results: null texts stay null; rows that repeat key and text are one document, and stay alike.
+A line takes the blank lines behind it along, and what is left has one break between lines.
+White space at its ends doesn't count in comparisons. Words are what spaces and tabs part.
+Defined results: null texts stay null; rows that repeat key and text are one document, and stay
+alike.
 """
 
 from __future__ import annotations
