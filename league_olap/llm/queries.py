@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from league_olap.llm import decontamination, language_id, line_runs, nearest, recurrent_lm, repeated_bytes, sentencepiece_codec, simhash, toxicity
+from league_olap.llm import (
+    decontamination,
+    language_id,
+    line_runs,
+    nearest,
+    quality,
+    ranked_search,
+    recurrent_lm,
+    repeated_bytes,
+    sentencepiece_codec,
+    simhash,
+    toxicity,
+    whitening,
+)
 from league_olap.llm.frames import fold, table
 
 
@@ -77,3 +90,36 @@ def document_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     found = recurrent_lm.score(table(spark, root, "documents"), ~held_out)
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from four fifths of the good labels."""
+    held_out = fold("doc_id", 5) == 0
+    docs = table(spark, root, "documents")
+    trusted = table(spark, root, "labels").where(~held_out & (F.col("quality") == 1))
+    found = quality.score(docs, quality.fit(docs.where(~held_out), trusted))
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the 32 strongest components of all, each scaled to variance one."""
+    vectors = table(spark, root, "embeddings")
+    model = whitening.fit(vectors, components=32)
+    error = whitening.identity_error(vectors, model)
+    found = whitening.whiten(vectors, model)
+    explained = F.array(*map(F.lit, model.explained.tolist())).cast("array<double>")
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+        "whitened",
+        explained[F.col("at")].alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = ranked_search.search(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("item_id", "rank", "doc_id", "score")
