@@ -47,8 +47,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document, learned from three quarters of the labels."""
     held_out = fold("doc_id", 4) == 2
     docs = table(spark, root, "documents")
-    labels = table(spark, root, "labels").where(~held_out & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs.where(~held_out), table(spark, root, "labels").where(~held_out))
     found = toxicity.score(docs, model)
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

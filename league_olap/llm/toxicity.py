@@ -4,8 +4,8 @@ scaled by naive Bayes log-count ratios.
 For every hashed n-gram, the labelled texts of either class that hold it are counted over
 all labelled rows. The n-grams whose log ratio stands out most become features: present,
 a feature has the value of its ratio. Logistic regression then weighs them on a bounded
-sample: at most about ``sample`` labelled texts of each class, chosen by a hash of key and text
-and weighted back to all.
+sample: at most about ``sample`` labelled texts of each class, chosen by a hash of the key and
+weighted back to all.
 
 Defined results: null and empty texts get the score of a text without features; with
 labels of one class only, or none, every score is that class's share (0 if none).
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from league_olap.llm.frames import hashed_sample, map_column, ship_modules
+from league_olap.llm.frames import hashed_sample, map_column, ship_modules, small_or_shuffled
 from league_olap.llm.ngrams import Grams
 
 SHORTEST, LONGEST, BITS = 4, 6, 20
@@ -95,9 +95,15 @@ def gram_counts(labelled: DataFrame) -> DataFrame:
     return parts.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def fit(labelled: DataFrame, *, key: str = "doc_id", sample: int = 4000) -> ToxicityModel:
-    """Fit on rows of (key, text, toxic 0 or 1); rows with other labels take no part."""
-    rows = labelled.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)")
+def fit(docs: DataFrame, labels: DataFrame, *, key: str = "doc_id", sample: int = 4000) -> ToxicityModel:
+    """Fit on the texts of ``docs`` that ``labels`` calls toxic (1) or not (0); other labels take
+    no part. Keys should be unique in ``docs``.
+
+    Texts are shuffled once at most: the labels are sent to them while they are few, and the keys
+    of the sample always are."""
+    known = labels.select(F.col(key).alias("key"), F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)").distinct()
+    texts = docs.select(F.col(key).alias("key"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = texts.join(small_or_shuffled(known, 16), "key")
     sizes = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(sizes) < 2:
         return ToxicityModel(np.zeros(1 << BITS, np.float32), 30.0 if 1 in sizes else -30.0)
@@ -125,7 +131,8 @@ def fit(labelled: DataFrame, *, key: str = "doc_id", sample: int = 4000) -> Toxi
 
     shares = {label: min(1.0, sample / n) for label, n in sizes.items()}
     part = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    found = map_column(hashed_sample(rows, part), "text", kernel, "slots array<int>", ("toxic",)).toArrow()
+    sampled = texts.join(F.broadcast(hashed_sample(known, part)), "key").orderBy("key", "toxic", "text")
+    found = map_column(sampled, "text", kernel, "slots array<int>", ("toxic",)).toArrow()
     y = found.column("toxic").to_numpy()
     slots = found.column("slots").combine_chunks()
     column = slots.flatten().to_numpy()

@@ -63,12 +63,12 @@ def test_toxicity_of_held_out_texts(spark):
     r = random.Random(2)
     rows = [(i, made_up("en", r, 60) + (" rotten" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]  # the marked word is made up
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.fit(docs.where("doc_id < 300"))
+    model = toxicity.fit(docs.where("doc_id < 300"), docs)
     odd = spark.createDataFrame([(900, None, None), (901, "", None)], docs.schema)
     got = {x.doc_id: x.score for x in toxicity.score(docs.where("doc_id >= 300").union(odd), model).collect()}
     assert all((got[i] >= 0.3) == bool(toxic) for i, _, toxic in rows[300:])
     assert 0 <= got[900] == got[901] <= 1
-    assert toxicity.score(docs, toxicity.fit(docs.where("toxic = 0"))).agg(F.max("score")).first()[0] < 1e-6
+    assert toxicity.score(docs, toxicity.fit(docs, docs.where("toxic = 0"))).agg(F.max("score")).first()[0] < 1e-6
 
 
 def test_likelihoods_against_counting(spark):
