@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from league_olap.catalog import scratch
 from league_olap.llm import decontamination, language_id, line_runs, queries, sentencepiece_codec, simhash
 from league_olap.llm.frames import table
+from league_olap.operators.sinks import remove_own_folder
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +34,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of every group of near-duplicates."""
-    rows = docs.select(F.struct("*").alias("row"), "text", F.struct("doc_id", F.monotonically_increasing_id().alias("nth")).alias("place"))
-    groups = simhash.near_duplicates(rows.select("text", "place"), key="place")
+    """The first document of every group of near-duplicates.
+
+    Rows are numbered, as keys may repeat, and written with their numbers: a second reading of
+    ``docs`` could be split in another way and number them anew."""
+    path = scratch(spark, "numbered")
+    docs.select(F.monotonically_increasing_id().alias("nth"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = simhash.near_duplicates(rows.select("row.text", F.struct("row.doc_id", "nth").alias("place")), key="place")
     first = groups.where(F.col("place") == F.col("component_id")).select(F.col("place.nth").alias("nth"))
-    return rows.withColumn("nth", F.col("place.nth")).join(first, "nth", "left_semi").select("row.*")
+    return rows.join(first, "nth", "left_semi").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +67,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a store."""
-    docs = table(spark, sf_dir, "documents")
+    """All stages over the documents of a store. A stage's output goes once the next is written."""
+    docs, before = table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         path = scratch(spark, name)
         stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        if before:
+            remove_own_folder(spark, before)
+        docs, before = spark.read.parquet(path), path
     return docs
