@@ -123,6 +123,22 @@ def _swap_in(spark: SparkSession, staging: str, write: Callable[[], None]) -> No
     sinks.remove_own_folder(spark, staging)
 
 
+def rewrite(df: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at ``target`` by ``df``, which may read that table."""
+    spark, staging = df.sparkSession, catalog.scratch(df.sparkSession, "rewrite")
+    df.write.partitionBy(*partition_by).parquet(staging)
+    # A static overwrite also removes partitions that are left without rows.
+    _swap_in(
+        spark,
+        staging,
+        lambda: (
+            spark.read.schema(df.schema).parquet(staging)
+            .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(target)
+        ),
+    )
+    return spark.read.schema(df.schema).parquet(target).select(*df.columns)
+
+
 def _committed(spark: SparkSession, target: str) -> list[str]:
     """Folders of finished versions, oldest first. Spark puts ``_SUCCESS`` into a folder when
     all its files are in place, so one that a stop cut short is not among them."""

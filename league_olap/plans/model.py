@@ -17,8 +17,8 @@ PLAYED = "played"
 SCHEDULED = "scheduled"
 
 
-def fact_matches(matches: DataFrame) -> DataFrame:
-    """One row per match record with parsed date, flattened half- and full-time goals,
+def fact_matches(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per match record, its ``keep`` columns first, with parsed date, flattened half- and full-time goals,
     total goals, result and played/scheduled state.
 
     The state depends only on whether ``score.ft`` is present. A half-filled score
@@ -36,6 +36,7 @@ def fact_matches(matches: DataFrame) -> DataFrame:
         .otherwise(F.lit("Draw"))
     )
     return matches.select(
+        *keep,
         F.col("round"),
         calendar_date(F.col("date")).alias("match_date"),
         F.col("time").alias("match_time"),

@@ -21,9 +21,22 @@ DELIVERY_ORDER = ["fetched_at", "doc_id", "pos"]
 CONTENT = ["round", "date", "time", "team1", "team2", "score"]
 
 
-def current_fact(matches: DataFrame) -> DataFrame:
-    """The match fact over the latest delivery of each record."""
-    return model.fact_matches(latest_by_key(matches, "record_id", DELIVERY_ORDER))
+def current_fact(matches: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The match fact over the latest delivery of each record, its ``keep`` columns first."""
+    return model.fact_matches(latest_by_key(matches, "record_id", DELIVERY_ORDER), keep)
+
+
+def registered_clubs(names: DataFrame, aliases: DataFrame, dims: DataFrame) -> DataFrame:
+    """(raw_name, team_api_id, team_long_name) of every name in ``names`` (raw_name) that
+    reaches a registered team; of several, the one with the smallest id."""
+    reached = F.when(F.col("team_api_id").isNotNull(), F.struct("team_api_id", "team_long_name"))
+    return (
+        resolver.resolve_mapped(names.where(F.col("raw_name").isNotNull()).distinct(), aliases, dims)
+        .groupBy("raw_name")
+        .agg(F.min(reached).alias("_club"))
+        .where(F.col("_club").isNotNull())
+        .select("raw_name", "_club.*")
+    )
 
 
 def with_club_names(df: DataFrame, columns: Sequence[str], aliases: DataFrame, dims: DataFrame) -> DataFrame:
@@ -31,13 +44,7 @@ def with_club_names(df: DataFrame, columns: Sequence[str], aliases: DataFrame, d
 
     Each distinct name is resolved once, so that ``df`` meets one small lookup per column."""
     names = reduce(DataFrame.unionByName, [df.select(F.col(c).alias("raw_name")) for c in columns])
-    reached = F.when(F.col("team_api_id").isNotNull(), F.struct("team_api_id", "team_long_name"))
-    clubs = (
-        resolver.resolve_mapped(names.where(F.col("raw_name").isNotNull()).distinct(), aliases, dims)
-        .groupBy("raw_name")
-        .agg(F.min(reached)["team_long_name"].alias("club"))
-        .where(F.col("club").isNotNull())
-    )
+    clubs = registered_clubs(names, aliases, dims).where(F.col("team_long_name").isNotNull()).withColumnRenamed("team_long_name", "club")
     for c in columns:
         lookup = clubs.select(F.col("raw_name").alias("_raw"), F.col("club").alias("_club"))
         df = df.join(lookup, F.col(c) == F.col("_raw"), "left").withColumn(c, F.coalesce("_club", c)).drop("_raw", "_club")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from league_olap.functions import name_key
+from league_olap.functions import name_key, strip_suffix
 from league_olap.operators.audit import repeated_keys
+from league_olap.operators.chains import follow
 from league_olap.operators.mirror import mirror
 from league_olap.plans.model import mapped_team_key
 
@@ -177,3 +178,15 @@ def team_source_diff(team_feed: DataFrame, team_table: DataFrame) -> DataFrame:
         F.coalesce(F.col("table_names"), empty).alias("table_names"),
     )
     return both.where((F.col("in_feed") != F.col("in_table")) | (F.col("feed_names") != F.col("table_names")))
+
+
+def alias_table(pairs: DataFrame) -> DataFrame:
+    """One row per alias with the final team name that its (sourceName, canonicalName) pairs
+    lead to, through aliases of aliases.
+
+    ``status`` is ``resolved`` for one final name, ``conflict`` for several and ``loop`` for none.
+    Names compare as the resolvers compare them; pairs that lack a name or name themselves don't count."""
+    keys = pairs.select(name_key("sourceName").alias("source"), name_key(strip_suffix("canonicalName")).alias("target"))
+    found = follow(keys.where(F.col("source") != F.col("target")))
+    status = F.when(F.col("ends") == 1, "resolved").when(F.col("ends") > 1, "conflict").otherwise("loop")
+    return found.select(F.col("source").alias("source_key"), F.col("target").alias("canonical_key"), F.col("ends").alias("final_names"), status.alias("status"))
