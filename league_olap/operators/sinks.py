@@ -51,7 +51,9 @@ def replace_table(df: DataFrame, target: str, *, partition_by: tuple[str, ...] =
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    return df.sparkSession.read.parquet(target)
+    # A partitioned table without rows has no file to read the schema from.
+    reader = df.sparkSession.read.schema(df.schema) if partition_by else df.sparkSession.read
+    return reader.parquet(target)
 
 
 def row_counts(spark: SparkSession, written: Mapping[str, str]) -> DataFrame:

@@ -389,6 +389,16 @@ def stream_season_standings(spark: SparkSession, root: str) -> DataFrame:
     return merge.read_version(spark, posixpath.join(base, "table")).select(*reports.SEASON_COLUMNS)
 
 
+def stream_current_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Run the stream of current standings over the matches feed; return the league table."""
+    base = _dir(spark, root, "streams", "current_standings")
+    table = posixpath.join(base, "table")
+    aliases, dims = catalog.read_table(spark, root, "alias_feed"), runs.dim_teams(spark, root)
+    source = streams.table_glob(root, "match_feed")
+    streams.current_standings(spark, source, posixpath.join(base, "totals"), table, posixpath.join(base, "_checkpoint"), aliases, dims).awaitTermination()
+    return merge.read_version(spark, table).select("team_name", "matches_played", "total_points", "goal_diff", "rank_pos")
+
+
 # ---------------------------------------------------------------- nightly refresh
 
 

@@ -10,20 +10,26 @@
   always equals the batch aggregate over everything read so far. No watermark is set:
   late deliveries are never dropped, and the state holds one entry per team-month (or
   per team), which grows with the league, not with the number of matches.
+* ``current_standings``: a league table in which corrections take back earlier results. Its
+  state holds the latest delivery of each match record.
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from league_olap import schemas
 from league_olap.operators import merge
+from league_olap.operators.modules import ship_modules
 from league_olap.operators.ordinal import rank_columns
-from league_olap.plans import model, reports
+from league_olap.plans import model, records, reports
 from league_olap.sources import feeds
 
 
@@ -162,6 +168,78 @@ def season_standings(
     return writer.start()
 
 
+_DELIVERY = ["fetched", "doc_id", "pos"]
+_RESULT = ["team1", "team2", "home", "away"]
+_CHANGE = "team_name string, matches_played long, total_points long, goal_diff long"
+
+
+def _sides(result: tuple, sign: int) -> list[tuple]:
+    """What a result adds to its two teams, or takes from them; nothing without both goals (-1)."""
+    team1, team2, home, away = result
+    if min(home, away) < 0:
+        return []
+    return [(team, sign, sign * (3 * (own > other) + (own == other)), sign * (own - other)) for team, own, other in ((team1, home, away), (team2, away, home))]
+
+
+def _changed_results(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The state of a match record is its latest delivery. A later one takes back what the one
+    before had added to either team; earlier ones and copies change nothing."""
+    before = state.get if state.exists else None
+    columns = _DELIVERY + _RESULT
+    latest = max((row for part in parts for row in part[columns].itertuples(index=False, name=None)), key=lambda row: row[:3])
+    if before is None or latest[:3] > tuple(before[:3]):
+        state.update(latest)
+        if before is None or latest[3:] != tuple(before[3:]):
+            changes = ([] if before is None else _sides(before[3:], -1)) + _sides(latest[3:], 1)
+            yield pd.DataFrame(changes, columns=["team_name", "matches_played", "total_points", "goal_diff"])
+
+
+def current_standings(
+    spark: SparkSession,
+    source: str,
+    totals_target: str,
+    ranked_target: str,
+    checkpoint: str,
+    aliases: DataFrame,
+    dims: DataFrame,
+    *,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Start the stream that keeps a league table in which each match record counts once, with
+    its latest delivery, whatever the order in which deliveries arrive.
+
+    The changes of a batch are added to totals per raw team name, which remember the batch: one that
+    is repeated after a stop isn't added twice. Names are resolved in those few totals only."""
+    ft = F.col("score.ft")
+    goals = [F.when(F.get(ft, 0).isNotNull() & F.get(ft, 1).isNotNull(), F.get(ft, i)).otherwise(-1) for i in (0, 1)]
+    deliveries = _reader(spark, source, schemas.MATCH_FEED, max_files_per_trigger).select(
+        "record_id", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched"), "doc_id", "pos", "team1", "team2", goals[0].alias("home"), goals[1].alias("away")
+    )
+    ship_modules(spark.sparkContext)
+    state = "fetched long, doc_id long, pos int, team1 string, team2 string, home int, away int"
+    changes = deliveries.groupBy("record_id").applyInPandasWithState(_changed_results, _CHANGE, state, "update", GroupStateTimeout.NoTimeout)
+    sums = ["matches_played", "total_points", "goal_diff"]
+
+    def summed(df: DataFrame) -> DataFrame:
+        return df.groupBy("team_name").agg(*(F.sum(c).alias(c) for c in sums))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        totals = merge.read_version(batch.sparkSession, totals_target)
+        if totals is not None and not totals.where(F.col("epoch") >= epoch_id).isEmpty():
+            batch.write.format("noop").mode("overwrite").save()  # the state still has to move on
+        else:
+            known = batch if totals is None else totals.drop("epoch").unionByName(batch)
+            totals = merge.write_version(summed(known).withColumn("epoch", F.lit(epoch_id)), totals_target)
+        table = summed(records.with_club_names(totals.drop("epoch"), ["team_name"], aliases, dims)).where("matches_played > 0")
+        ranked = rank_columns(table, reports.TABLE_KEYS, reports.table_order(), [F.col("team_name").asc_nulls_first()], rank="rank_pos")
+        merge.write_version(ranked, ranked_target)
+
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def table_glob(root: str, name: str) -> str:
     """Stream source naming one table file of a store (the file source needs a glob or a
     folder, not a single file path)."""
