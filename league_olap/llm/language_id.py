@@ -13,7 +13,6 @@ families of their own.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -36,14 +35,13 @@ FAMILIES = {
     "semitic": ("ar", "he", "mt", "am"),
 }
 SHORTEST, LONGEST, BITS = 1, 3, 12
-LETTER = re.compile(r"[^\W\d_]")
 #: Turns a margin of 1, where the support vectors lie, into a score of about 0.95.
 SLOPE = 3.0
 
 
 def lettered(texts: list[str | None]) -> np.ndarray:
     """Whether each text has a letter."""
-    return np.array([bool(t and LETTER.search(t)) for t in texts], bool)
+    return np.array([any(map(str.isalpha, t or "")) for t in texts], bool)
 
 
 def shares(texts: list[str | None]) -> np.ndarray:

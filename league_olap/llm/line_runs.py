@@ -2,7 +2,8 @@
 
 Every window of consecutive lines that is long enough to count is hashed as a whole. Windows
 that an earlier place also has are repeats, and overlapping repeats make up the whole run. Its
-lines are deleted at all places but the first (smallest key, then position).
+lines are deleted at all places but the first (smallest key, then position). Where a run overlaps
+its own first place, as equal lines in a row do, the lines of the first place stay.
 
 A run counts from ``run_lines`` lines on, or from ``run_words`` words on, be they on one line.
 
@@ -27,8 +28,9 @@ def _keyed(docs: DataFrame, key: str, text: str) -> list:
 
 
 def repeated_windows(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(_key, _text_hash, at, n): the windows of n lines, by their first line from 0, that also
-    stand earlier. Windows have ``run_lines`` lines, or fewer that hold ``run_words`` words."""
+    """(_key, _text_hash, at, n, into): the windows of n lines, by their first line from 0, that also
+    stand earlier. Windows have ``run_lines`` lines, or fewer that hold ``run_words`` words. ``into``
+    is the line at which the earlier place starts, if the window overlaps it."""
 
     def measured(line):
         line = F.btrim(line, F.lit(" \t\r\n"))
@@ -54,17 +56,24 @@ def repeated_windows(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50
         .where(F.col("first") != F.col("last"))
         .drop("last")
     )
-    return windows.join(first, "content").where(place > F.col("first")).select(*DOCUMENT, "at", "n")
+    same_document = F.col("first._key").eqNullSafe(F.col("_key")) & (F.col("first._text_hash") == F.col("_text_hash"))
+    into = F.when(same_document & (F.col("at") < F.col("first.at") + F.col("n")), F.col("first.at"))
+    return windows.join(first, "content").where(place > F.col("first")).select(*DOCUMENT, "at", "n", into.alias("into"))
 
 
 def remove_repeated_runs(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` as a struct column ``row``, with the ``text`` that is left, its
     ``n_lines`` before, and ``n_removed`` lines."""
+
+    def lines_of(windows, start: str):
+        return F.flatten(F.transform(windows, lambda w: F.sequence(w[start], w[start] + w["n"] - 1)))
+
+    overlapped = F.filter("windows", lambda w: w["into"].isNotNull())
     repeats = (
         repeated_windows(docs, run_lines=run_lines, run_words=run_words, key=key, text=text)
         .groupBy(*DOCUMENT)
-        .agg(F.collect_set(F.struct("at", "n")).alias("windows"))
-        .select(*DOCUMENT, F.array_distinct(F.flatten(F.transform("windows", lambda w: F.sequence(w["at"], w["at"] + w["n"] - 1)))).alias("gone"))
+        .agg(F.collect_set(F.struct("at", "n", "into")).alias("windows"))
+        .select(*DOCUMENT, F.array_except(lines_of("windows", "at"), lines_of(overlapped, "into")).alias("gone"))
     )
     rows = docs.select(F.struct("*").alias("row"), *_keyed(docs, key, text))
     joined = rows.alias("d").join(repeats.alias("r"), F.expr("d._key <=> r._key AND d._text_hash = r._text_hash"), "left")

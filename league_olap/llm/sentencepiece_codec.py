@@ -30,8 +30,9 @@ from pyspark.sql import functions as F
 from league_olap.llm.frames import map_column
 
 SPACE = "▁"
-#: Encoded words that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+#: Encoded words that a task remembers before it starts afresh, and their pieces: whole texts
+#: without spaces are single words.
+REMEMBERED, REMEMBERED_PIECES = 400_000, 2_000_000
 WORDS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
 
 
@@ -190,7 +191,7 @@ class Codec:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the texts, one after the other; the offsets, one more than ids for
         each text; and where each text's ids start (one entry more closes the last)."""
-        if len(self.seen) > REMEMBERED:
+        if len(self.seen) > REMEMBERED or len(self.ids) > REMEMBERED_PIECES:
             self._forget()
         normal = [self.normalize(t) for t in texts]
         words = [self._words(n) for n, _ in normal]

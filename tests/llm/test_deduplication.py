@@ -39,6 +39,29 @@ def test_long_passages_on_one_or_two_lines_go(texts):
     assert got == {1: (rows[0][1], 0), 2: ("", 1), 3: ("new", 2), 4: (half, 0), 5: (rows[4][1], 0), 6: ("", 2)}
 
 
+def test_runs_that_overlap_themselves_keep_their_first_place(texts):
+    rows = [(1, "\n".join("aaaaa")), (2, "\n".join("xbcbcbcy")), (3, "\n".join("aaa")), (4, "\n".join("aab"))]
+    got = {r.row.doc_id: (r.text.replace("\n", ""), r.n_removed) for r in line_runs.remove_repeated_runs(texts(rows)).collect()}
+    assert got == {1: ("aaa", 2), 2: ("xbcbcy", 2), 3: ("", 3), 4: ("aab", 0)}
+
+
+def test_line_runs_of_random_lines_against_every_window(texts):
+    r = random.Random(9)
+    rows = [(i, "\n".join(r.choices("abcdefgh", weights=[9, 5, 3, 2, 1, 1, 1, 1], k=r.randrange(1, 9)))) for i in range(60)]
+    first, expected = {}, {}
+    windows = [(i, at, tuple(lines[at : at + 3])) for i, lines in ((i, t.split("\n")) for i, t in rows) for at in range(len(lines) - 2)]
+    for i, at, content in windows:
+        first.setdefault(content, (i, at))
+    for i, text in rows:
+        gone, held = set(), set()
+        for _, at, content in (w for w in windows if w[0] == i and first[w[2]] != w[:2]):
+            gone |= set(range(at, at + 3))
+            origin = first[content]
+            held |= set(range(origin[1], origin[1] + 3)) if origin[0] == i and at < origin[1] + 3 else set()
+        expected[i] = "\n".join(line for n, line in enumerate(text.split("\n")) if n not in gone - held)
+    assert {x.row.doc_id: x.text for x in line_runs.remove_repeated_runs(texts(rows)).collect()} == expected
+
+
 def test_line_runs_of_an_empty_table(texts):
     assert line_runs.remove_repeated_runs(texts([])).count() == 0
 

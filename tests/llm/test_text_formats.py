@@ -34,6 +34,14 @@ def test_pieces_equal_the_library_and_cover_the_text(texts, model):
         assert row.decoded == library.decode(library.encode(TEXTS[row.doc_id] or ""))
 
 
+def test_texts_without_spaces_are_soon_forgotten(model, monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_PIECES", 1000)
+    codec = sentencepiece_codec.Codec(model)
+    for i in range(20):
+        codec.encode(["".join(chr(0x4E00 + (i * 997 + j * 31) % 20000) for j in range(400))])
+        assert len(codec.ids) < 4000
+
+
 def test_character_map_equals_the_library():
     library = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc")
     spec = sentencepiece_model_pb2.ModelProto.FromString(library.serialized_model_proto()).normalizer_spec

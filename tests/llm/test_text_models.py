@@ -25,10 +25,10 @@ def test_languages_of_held_out_texts(spark):
     rows = [(i, made_up(lang, r), lang) for i, lang in enumerate(list(SYLLABLES) * 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language_id.fit(docs.where("doc_id < 120"))
-    odd = spark.createDataFrame([(900, None, "en"), (901, "123 --", "en"), (902, "", None)], docs.schema)
+    odd = spark.createDataFrame([(900, None, "en"), (901, "123 --", "en"), (902, "", None), (903, "½ ① 12 Ⅳ", "en")], docs.schema)
     got = {x.doc_id: x for x in language_id.identify(docs.where("doc_id >= 120").union(odd), model).collect()}
     assert all(got[i].lang_pred == lang for i, _, lang in rows[120:])
-    assert all((got[i].lang_pred, got[i].score) == ("und", 0) for i in (900, 901, 902))
+    assert all((got[i].lang_pred, got[i].score) == ("und", 0) for i in (900, 901, 902, 903))
     assert all(0 <= x.score <= 1 for x in got.values())
 
 
