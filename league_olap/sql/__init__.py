@@ -2,7 +2,7 @@
 
 One ``<query>.sql`` file per query, over the store's tables registered as views under
 their own names. A first line ``-- with: a, b`` puts the shared definitions of
-``common/a.sql`` and ``common/b.sql`` (the match fact, the team dimension, ...) in front
+``common/a.sql`` and ``common/b.sql`` (the names in the feed, ...) in front
 of the query as common table expressions.
 """
 
