@@ -18,14 +18,14 @@ count is zero; rows that repeat a key each have their row.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from league_olap.catalog import scratch
@@ -52,23 +52,39 @@ LEARNED = 1 << 19
 #: have to be at hand to fill the lanes beside it.
 SCORED_BYTES = 16 << 20
 #: Rows of logits that stay in a core's cache.
-BLOCK = 512
-#: Distinct words that a counting task holds before it hands them on.
-HELD_WORDS = 400_000
+BLOCK = 256
+#: Parts in which the weights of all tasks are added up.
+WEIGHT_PARTS = 16
+#: Texts that are split into words at a time.
+PIECE = 1000
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8").lower().split()
+def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """All words of the texts in one array, an empty one at each text's end; and where texts start."""
+    lines = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts.cast(pa.string()), "")))
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(lines, ""), "", pc.binary_join_element_wise(lines, "", " ")))
+    return found.offsets.to_numpy() - found.offsets[0].as_py(), found.flatten()
+
+
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    """The first column, PIECE rows at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), PIECE):
+            yield batch.column(0).slice(at, PIECE)
 
 
 def ending(word: bytes) -> int:
     return int.from_bytes(word[-2:], "little") % 251 % ENDINGS
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=-1, keepdims=True))
-    x /= x.sum(axis=-1, keepdims=True)
-    return x
+def _endings(words: pa.Array) -> np.ndarray:
+    """``ending`` of each of the words, none of them empty."""
+    if not len(words):
+        return np.zeros(0, np.int32)
+    edges = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1]
+    data = np.frombuffer(words.buffers()[2], np.uint8).astype(np.int32)
+    last = data[edges[1:] - 1]
+    return np.where(np.diff(edges) > 1, data[edges[1:] - 2] + 256 * last, last) % 251 % ENDINGS
 
 
 def _chosen(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> np.ndarray:
@@ -80,6 +96,27 @@ def _chosen(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: n
     return chosen - np.log(logits @ np.ones(logits.shape[1], np.float32))
 
 
+def _corrected(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray, share: float, back: np.ndarray) -> tuple:
+    """Gradients of the softmax's weights and bias, each row's loss counting ``share``.
+    What the states get is added to ``back``."""
+    of_weights, of_bias = np.zeros_like(weights), np.zeros_like(bias)
+    ones = np.ones(max(BLOCK, weights.shape[1]), weights.dtype)
+    for at in range(0, len(choice), BLOCK):
+        rows, picked = states[at : at + BLOCK], choice[at : at + BLOCK]
+        error = rows @ weights
+        error += bias
+        np.exp(error, out=error)
+        total = error @ ones[: error.shape[1]]
+        error[np.arange(len(picked)), picked] -= total
+        np.divide(share, total, out=total)  # scales the narrow states, not the wide errors
+        of_weights += (rows * total[:, None]).T @ error
+        of_bias += total @ error
+        more = error @ weights.T
+        more *= total[:, None]
+        back[at : at + BLOCK] += more
+    return of_weights, of_bias
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     x *= 0.5
     np.tanh(x, out=x)
@@ -88,6 +125,25 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return x
 
 
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(np.moveaxis(weights.reshape(*weights.shape[:-1], 3, STATE), -2, 0))
+
+
+def _next_state(given: np.ndarray, u: np.ndarray, b: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Next state from ``given``, what the symbols add to each gate; then keep, reset, new and held."""
+    held = state @ u
+    held += b[:, None]
+    held[:2] += given[:2]
+    keep, reset = _sigmoid(held[:2])
+    new = reset * held[2]
+    new += given[2]
+    np.tanh(new, out=new)
+    after = state - new
+    after *= keep
+    after += new
+    return after, keep, reset, new, held[2]
+
+
 @dataclass
 class Network:
     """Gated recurrent unit over symbols (frequent words, then endings) with a softmax over
@@ -111,19 +167,14 @@ class Network:
             "w": small(WORD_CLASSES, STATE, CLASS_WORDS), "wb": np.log(word_share).astype(np.float32),
         })
 
+    def gates(self) -> tuple[np.ndarray, ...]:
+        """``x``, ``u`` and ``b`` with the numbers of each gate side by side: keep, reset, new."""
+        return tuple(_by_gate(self.p[name]) for name in ("x", "u", "b"))
+
     def step(self, symbol: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state after ``symbol``, and the gates on the way."""
-        given, held = self.p["x"][symbol], state @ self.p["u"]
-        held += self.p["b"]
-        gates = _sigmoid(given[:, : 2 * STATE] + held[:, : 2 * STATE])
-        keep, reset, held = gates[:, :STATE], gates[:, STATE:], held[:, 2 * STATE :]
-        new = reset * held
-        new += given[:, 2 * STATE :]
-        np.tanh(new, out=new)
-        after = state - new
-        after *= keep
-        after += new
-        return after, keep, reset, new, held
+        x, u, b = self.gates()
+        return _next_state(x[:, symbol], u, b, state)
 
     def by_class(self, target: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Rows whose target is a frequent word, class by class."""
@@ -148,49 +199,66 @@ class Network:
     def gradients(self, symbols: np.ndarray, targets: np.ndarray, fresh: np.ndarray, state: np.ndarray) -> tuple[dict, np.ndarray]:
         """Gradients of the mean loss over one window (steps by lanes), and the last state.
         ``fresh`` marks where a text starts and the state is empty. Targets below 0 don't count."""
-        p, steps = self.p, []
+        p, (x, u, b), steps = self.p, self.gates(), []
+        states = np.empty((*symbols.shape, STATE), p["u"].dtype)
         for t in range(len(symbols)):
-            state = np.where(fresh[t][:, None], 0, state).astype(np.float32)
-            after, *gates = self.step(symbols[t], state)
+            if fresh[t].any():
+                state = np.where(fresh[t][:, None], state.dtype.type(0), state)
+            after, *gates = _next_state(x[:, symbols[t]], u, b, state)
             steps.append((state, *gates))
-            state = after
-            steps[-1] += (after,)
-        real = np.flatnonzero(targets.ravel() >= 0)
-        states = np.concatenate([s[-1] for s in steps])[real]
-        target = targets.ravel()[real]
-        size = len(target)
+            state = states[t] = after
         g = {name: np.zeros_like(value) for name, value in p.items()}
-        group = np.where(target < FREQUENT, target // CLASS_WORDS, target - FREQUENT + WORD_CLASSES)
-        error = _softmax(states @ p["c"] + p["cb"])
-        error[np.arange(size), group] -= 1
-        error /= size
-        g["c"], g["cb"] = states.T @ error, error.sum(axis=0)
-        back = error @ p["c"].T
-        for k, rows in self.by_class(target):
-            error = _softmax(states[rows] @ p["w"][k] + p["wb"][k])
-            error[np.arange(len(rows)), target[rows] % CLASS_WORDS] -= 1
-            error /= size
-            g["w"][k], g["wb"][k] = states[rows].T @ error, error.sum(axis=0)
-            back[rows] += error @ p["w"][k].T
-        everywhere = np.zeros((symbols.size, STATE), back.dtype)
-        everywhere[real] = back
-        back = everywhere.reshape(*symbols.shape, STATE)
+        back = self._learn_targets(states.reshape(-1, STATE), targets.ravel(), g).reshape(states.shape)
         later = np.zeros_like(state)
-        given = np.zeros((*symbols.shape, 3 * STATE), np.float32)
+        given = np.empty((3, *states.shape), states.dtype)
+        to_held, of_u = np.empty_like(states), np.zeros_like(u)
         for t in range(len(symbols) - 1, -1, -1):
-            before, keep, reset, new, held, _ = steps[t]
-            d = back[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            d_keep = d * (before - new) * keep * (1 - keep)
-            d_reset = d_new * held * reset * (1 - reset)
-            to_state = np.hstack([d_keep, d_reset, d_new * reset])
-            given[t] = np.hstack([d_keep, d_reset, d_new])
-            g["u"] += before.T @ to_state
-            g["b"] += to_state.sum(axis=0)
-            later = (d * keep + to_state @ p["u"].T) * ~fresh[t][:, None]
-        np.add.at(g["x"], symbols.ravel(), given.reshape(-1, 3 * STATE))
+            before, keep, reset, new, held = steps[t]
+            d = back[t]
+            d += later
+            of_keep, of_reset, of_new = given[:, t]
+            rest = 1 - keep
+            np.multiply(d, rest, out=of_new)
+            of_new *= 1 - new * new
+            np.multiply(before - new, d, out=of_keep)
+            of_keep *= keep
+            of_keep *= rest
+            np.multiply(of_new, reset, out=to_held[t])
+            np.multiply(to_held[t], held, out=of_reset)
+            of_reset *= 1 - reset
+            of_u += before.T @ np.stack([of_keep, of_reset, to_held[t]])
+            later = of_keep @ u[0].T
+            later += of_reset @ u[1].T
+            later += to_held[t] @ u[2].T
+            d *= keep
+            later += d
+            if fresh[t].any():
+                later[fresh[t]] = 0
+        places = (symbols.reshape(-1, 1) * STATE + np.arange(STATE)).ravel()
+        for k in range(3):
+            gate = slice(k * STATE, (k + 1) * STATE)
+            g["u"][:, gate] = of_u[k]
+            g["b"][gate] = np.ones(symbols.size, states.dtype) @ (to_held if k == 2 else given[k]).reshape(-1, STATE)
+            g["x"][:, gate] = np.bincount(places, given[k].ravel(), len(g["x"]) * STATE).reshape(-1, STATE)
         return g, state
 
+    def _learn_targets(self, states: np.ndarray, targets: np.ndarray, g: dict[str, np.ndarray]) -> np.ndarray:
+        """Put the gradients of both softmaxes into ``g``; returns those of the states."""
+        p = self.p
+        group = np.where(targets < FREQUENT, targets // CLASS_WORDS, targets - FREQUENT + WORD_CLASSES).astype(np.int16)
+        order = np.argsort(group, kind="stable")
+        order = order[np.count_nonzero(targets < 0) :]
+        states, group, word = states[order], group[order], targets[order] % CLASS_WORDS
+        share, back = 1 / max(1, len(order)), np.zeros_like(states)
+        g["c"], g["cb"] = _corrected(states, p["c"], p["cb"], group, share, back)
+        edges = np.searchsorted(group, np.arange(WORD_CLASSES + 1))
+        for k in np.flatnonzero(np.diff(edges)):
+            rows = slice(edges[k], edges[k + 1])
+            g["w"][k], g["wb"][k] = _corrected(states[rows], p["w"][k], p["wb"][k], word[rows], share, back[rows])
+        everywhere = np.zeros((len(targets), STATE), back.dtype)
+        everywhere[order] = back
+        return everywhere
+
 
 def in_lanes(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts one after the other in ``lanes`` of about equal length. Returns targets (steps by
@@ -230,7 +298,8 @@ def in_stretches(texts: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.nd
 
 
 def fit_network(network: Network, texts: list[np.ndarray], passes: int = 3, lanes: int = 64, rate: float = 0.01) -> Network:
-    """Adam steps over windows, the state carried on from one to the next."""
+    """Adam steps over windows, the state carried on from one to the next. A symbol's row of gate
+    inputs, and what Adam remembers of it, moves only in windows that hold the symbol."""
     target, given, fresh = in_stretches(texts, lanes)
     first = {k: np.zeros_like(v) for k, v in network.p.items()}
     second = {k: np.zeros_like(v) for k, v in network.p.items()}
@@ -241,13 +310,25 @@ def fit_network(network: Network, texts: list[np.ndarray], passes: int = 3, lane
             part = slice(at, at + WINDOW)
             g, state = network.gradients(given[part], target[part], fresh[part], state)
             count += 1
-            norm = np.sqrt(sum(float((v * v).sum()) for v in g.values()))
+            used = np.flatnonzero(np.bincount(given[part].ravel()))
+            norm = np.sqrt(sum(float(np.vdot(v, v)) for v in g.values()))
             step = rate * (1 - 0.9 * count / total) * np.sqrt(1 - 0.99**count) / (1 - 0.9**count)
             for k, v in g.items():
-                v *= min(1.0, 1.0 / max(norm, 1e-9))
-                first[k] += 0.1 * (v - first[k])
-                second[k] += 0.01 * (v * v - second[k])
-                network.p[k] -= step * first[k] / (np.sqrt(second[k]) + 1e-6)
+                rows = used if k == "x" else slice(None)
+                v = v[rows] * np.float32(min(1.0, 1.0 / max(norm, 1e-9)))
+                mean, spread = first[k][rows], second[k][rows]
+                mean += np.float32(0.1) * (v - mean)
+                v *= v
+                v -= spread
+                v *= np.float32(0.01)
+                spread += v
+                np.sqrt(spread, out=v)
+                v += np.float32(1e-6)
+                np.divide(mean, v, out=v)
+                v *= np.float32(step)
+                network.p[k][rows] -= v
+                if k == "x":
+                    first[k][rows], second[k][rows] = mean, spread
     return network
 
 
@@ -256,13 +337,13 @@ def log_likelihoods(network: Network, texts: list[np.ndarray]) -> np.ndarray:
     lanes = int(np.clip(sum(map(len, texts)) // max(map(len, texts)), 1, LANES))
     target, owner, fresh = in_lanes(texts, lanes)
     given, out = _given(target, fresh), np.zeros(len(texts))
-    state = np.zeros((lanes, STATE), np.float32)
+    state, (x, u, b) = np.zeros((lanes, STATE), np.float32), network.gates()
     for at in range(0, len(target), WINDOW):
         states = np.empty((min(WINDOW, len(target) - at), lanes, STATE), np.float32)
         for t in range(len(states)):
             if fresh[at + t].any():
                 state[fresh[at + t]] = 0
-            state = states[t] = network.step(given[at + t], state)[0]
+            state = states[t] = _next_state(x[:, given[at + t]], u, b, state)[0]
         part = target[at : at + WINDOW].ravel()
         real = np.flatnonzero(part >= 0)
         found = network.log_probability(states.reshape(-1, STATE)[real], part[real])
@@ -274,21 +355,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
     """(word, n) over all rows of (text); the end of texts is the empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter[bytes] = Counter()
-
-        def hand_on() -> pa.RecordBatch:
-            out = pa.RecordBatch.from_arrays([pa.array(held.keys(), pa.binary()).cast(pa.string()), pa.array(held.values(), pa.int64())], ["word", "n"])
-            held.clear()
-            return out
-
-        for batch in batches:
-            for text in batch.column(0):
-                held.update(words_of(text.as_py()))
-                held[END] += 1
-                if len(held) > HELD_WORDS:
-                    yield hand_on()
-        if held:
-            yield hand_on()
+        for piece in _in_pieces(batches):
+            found = pc.value_counts(words_of(piece)[1])
+            yield pa.RecordBatch.from_arrays(found.flatten(), ["word", "n"])
 
     ship_modules(texts.sparkSession.sparkContext)
     return texts.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -307,35 +376,44 @@ class LanguageModel:
     class_mass: np.ndarray
 
     def reader(self):
-        """Turns a text into symbols, numbers of known words (-1: others), and the others."""
-        number = dict(zip(self.words, range(len(self.words)), strict=True)).get
+        """Turns texts into where each starts, symbols, numbers of known words (-1: others), and the others."""
+        listed = pa.array(self.words, pa.binary()).cast(pa.string())
         symbol = np.array([i if i < FREQUENT else FREQUENT + ending(w) for i, w in enumerate(self.words)], np.int32)
 
-        def read(text: str | None) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-            words = words_of(text)
-            words.append(END)
-            known = np.fromiter(map(number, words, repeat(-1)), np.int32, len(words))
-            symbols = symbol[known]
-            others = np.flatnonzero(known < 0).tolist()
-            rare = [words[i] for i in others]
-            symbols[others] = [FREQUENT + ending(w) for w in rare]
-            return symbols, known, rare
+        def read(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+            edges, words = words_of(texts)
+            known = pc.fill_null(pc.index_in(words, value_set=listed), -1).to_numpy()
+            symbols, others = symbol[known], known < 0
+            rare = words.filter(pa.array(others))
+            symbols[others] = FREQUENT + _endings(rare)
+            return edges, symbols, known, rare
 
         return read
 
+    def symbols(self):
+        """Turns texts into a list of each one's symbols."""
+        read = self.reader()
+
+        def split(texts: pa.Array) -> list[np.ndarray]:
+            edges, symbols, _, _ = read(texts)
+            return np.split(symbols, edges[1:-1])
+
+        return split
+
 
 def learn_everywhere(model: LanguageModel, texts: DataFrame) -> None:
-    """Train the model's network on every row of (key, text), each in one of the rounds."""
+    """Train the model's network on every row of (key, text), each in one of the rounds. The tasks'
+    networks are added up part by part in Spark, so the driver gets one network whatever their number."""
     names = list(model.network.p)
     tasks = max(1, model.tokens // ROUNDS // LEARNED)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read, network = model.reader(), Network({k: v.copy() for k, v in model.network.p.items()})
+        split, network = model.symbols(), Network({k: v.copy() for k, v in model.network.p.items()})
         held: list[np.ndarray] = []
         filled = total = 0
-        for text in chain.from_iterable(batch.column(0) for batch in batches):
-            held.append(read(text.as_py())[0])
-            filled += len(held[-1])
+        for symbols in chain.from_iterable(map(split, _in_pieces(batches))):
+            held.append(symbols)
+            filled += len(symbols)
             if filled >= LEARNED:
                 fit_network(network, held, passes=1, lanes=LANES, rate=0.003)
                 total += filled
@@ -344,22 +422,25 @@ def learn_everywhere(model: LanguageModel, texts: DataFrame) -> None:
             fit_network(network, held, passes=1, lanes=LANES, rate=0.003)
             total += filled
         weights = np.concatenate([network.p[k].ravel() for k in names]).astype(np.float32)
-        yield pa.RecordBatch.from_arrays([pa.array([weights.tobytes()], pa.binary()), pa.array([total], pa.int64())], ["weights", "n"])
+        parts = np.array_split(weights, WEIGHT_PARTS)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(range(WEIGHT_PARTS), pa.int32()), pa.array([p.tobytes() for p in parts], pa.binary()), pa.array([total] * WEIGHT_PARTS, pa.int64())],
+            ["part", "weights", "n"],
+        )
+
+    def weighted(row: Row) -> tuple[int, tuple[np.ndarray, int]]:
+        return row["part"], (np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["n"], row["n"])
 
     ship_modules(texts.sparkSession.sparkContext)
     for part in range(ROUNDS):
         mine = texts.where(F.pmod(F.xxhash64("key", "text"), F.lit(ROUNDS)) == part).select("text").coalesce(tasks)
-        total, n = mine.mapInArrow(learn, "weights binary, n long").rdd.treeAggregate(
-            (0.0, 0),
-            lambda sums, row: (sums[0] + np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["n"], sums[1] + row["n"]),
-            lambda a, b: (a[0] + b[0], a[1] + b[1]),
-            depth=3,
-        )
-        if n:
-            at = 0
+        learned = mine.mapInArrow(learn, "part int, weights binary, n long").rdd.map(weighted)
+        sums = sorted(learned.reduceByKey(lambda a, b: (a[0] + b[0], a[1] + b[1]), WEIGHT_PARTS).collect())
+        if sums and sums[0][1][1]:
+            mean, at = np.concatenate([total / n for _, (total, n) in sums]), 0
             for k in names:
                 old = model.network.p[k]
-                model.network.p[k] = (total[at : at + old.size] / n).astype(np.float32).reshape(old.shape)
+                model.network.p[k] = mean[at : at + old.size].astype(np.float32).reshape(old.shape)
                 at += old.size
 
 
@@ -386,11 +467,11 @@ def fit(texts: DataFrame, counts: DataFrame, *, sample: int = 600) -> LanguageMo
     model = LanguageModel(network, words, known, int(facts[0]), int(facts[1]), mass)
     if facts[2]:
         picked = hashed_sample(texts, min(1.0, sample / facts[2]))
-        read = model.reader
+        splitter = model.symbols
 
         def kernel():
-            reading = read()
-            return lambda rows: [pa.array([reading(t)[0] for t in rows], pa.list_(pa.int32()))]
+            split = splitter()
+            return lambda rows: [pa.array(split(pa.array(rows, pa.string())), pa.list_(pa.int32()))]
 
         symbols = map_column(picked, "text", kernel, "symbols array<int>", ()).toArrow().column(0)
         fit_network(network, [np.array(s.values) for s in symbols])
@@ -418,24 +499,25 @@ def score(docs: DataFrame, training: Column, *, key: str = "doc_id", text: str =
         read = model.reader()
         count = np.log10(model.counts + 0.5)
         seen = model.counts > 0
-        mass = np.log10(model.class_mass)
+        mass = np.concatenate([np.zeros(FREQUENT), np.log10(model.class_mass)])
         import xxhash
 
         def run(rows: list) -> list[pa.Array]:
-            found = [read(t) for t in rows]
-            network = log_likelihoods(model.network, [symbols for symbols, _, _ in found]) / np.log(10)
-            columns = []
-            for (symbols, known, rare), of_symbols in zip(found, network, strict=True):
-                numbers = known[known >= 0]
-                classed = symbols[symbols >= FREQUENT] - FREQUENT
-                columns.append((
-                    len(symbols), int(seen[numbers].sum()), float(count[numbers].sum()),
-                    float(of_symbols + count[numbers[numbers >= FREQUENT]].sum() - mass[classed].sum()),
-                ))
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(r for _, _, r in found), repeat(SEED)), np.uint64).view(np.int64)
-            sizes = np.cumsum([0, *(len(r) for _, _, r in found)])
-            kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
-            return [*(pa.array(c, k) for c, k in zip(zip(*columns, strict=True), kinds, strict=True)), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(hashes))]
+            edges, symbols, known, rare = read(pa.array(rows, pa.string()))
+            network = log_likelihoods(model.network, np.split(symbols, edges[1:-1])) / np.log(10)
+            listed = known >= 0
+            counted = np.where(listed, count[known], 0)
+            in_class = np.where(symbols >= FREQUENT, counted, 0) - mass[symbols]
+
+            def by_text(values: np.ndarray) -> np.ndarray:
+                return np.add.reduceat(values, edges[:-1])
+
+            hashes = np.fromiter(map(xxhash.xxh64_intdigest, rare.to_pylist(), repeat(SEED)), np.uint64, len(rare)).view(np.int64)
+            sizes = np.cumsum([0, *by_text((~listed).astype(np.int32))])
+            return [
+                pa.array(np.diff(edges), pa.int64()), pa.array(by_text((listed & seen[known]).astype(np.int64))), pa.array(by_text(counted)),
+                pa.array(network + by_text(in_class)), pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(hashes)),
+            ]
 
         return run
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -143,7 +144,7 @@ def test_the_network_learns_from_texts_outside_the_first_sample(spark, monkeypat
     whole = recurrent_lm.fit(texts, counts, sample=4)
     monkeypatch.setattr(recurrent_lm, "learn_everywhere", lambda model, texts: None)
     start = recurrent_lm.fit(texts, counts, sample=4)
-    held = [start.reader()(text)[0] for _, text in rows[:100]]
+    held = start.symbols()(pa.array([text for _, text in rows[:100]]))
     tokens = sum(map(len, held))
     assert recurrent_lm.log_likelihoods(whole.network, held).sum() / tokens > recurrent_lm.log_likelihoods(start.network, held).sum() / tokens + 0.01
 
