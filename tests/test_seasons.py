@@ -56,6 +56,44 @@ def test_quartiles_of_years_and_of_all_time(spark, name):
     assert spring.columns == ["team_name", "matches", "p90"] and spring.count() > 0
 
 
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_months_restated_by_late_results(spark, name):
+    figures = defaultdict(lambda: [0] * 8)
+    for m in model.fact_matches(tables(spark, store(name))[0], ("fetched_at",)).collect():
+        if m.match_date and m.match_state == model.PLAYED:
+            after = dt.datetime(m.match_date.year + m.match_date.month // 12, m.match_date.month % 12 + 1, 1)
+            for team, own, other in ((m.home_team, m.ft_home, m.ft_away), (m.away_team, m.ft_away, m.ft_home)):
+                scored = own is not None and other is not None
+                values = (1, own or 0, other or 0, 3 * (own > other) + (own == other) if scored else 0)
+                group = figures[team, m.match_date.year, m.match_date.month]
+                for i, value in enumerate(values):
+                    group[i] += value if m.fetched_at and m.fetched_at < after else 0
+                    group[4 + i] += value
+    expected = {(*k, *v) for k, v in figures.items() if v[:4] != v[4:]}
+    got = upkeep.report_restated_months(spark, store(name)).collect()
+    assert len(got) == len(expected) > 0 and set(map(tuple, got)) == expected
+
+
+@pytest.mark.parametrize("name", ["odd", "sf0.001"])
+def test_form_before_each_match(spark, name):
+    feed, aliases, dims = tables(spark, store(name))
+    named = records.with_club_names(records.current_fact(feed, ("record_id",)), ["home_team", "away_team"], aliases, dims)
+    matches = [m for m in named.collect() if m.match_date and m.home_team and m.away_team and m.home_team != m.away_team]
+    played = defaultdict(list)
+    for m in matches:
+        if m.ft_home is not None and m.ft_away is not None:
+            for team, own, other in ((m.home_team, m.ft_home, m.ft_away), (m.away_team, m.ft_away, m.ft_home)):
+                played[team].append((m.match_date, m.record_id, 3 * (own > other) + (own == other), own, other))
+
+    def form(team: str, day: dt.date) -> tuple:
+        last = sorted(p for p in played[team] if p[0] < day)[-5:]
+        return len(last), *(sum(p[i] for p in last) for i in (2, 3, 4)), (day - last[-1][0]).days if last else None
+
+    expected = {(m.record_id, m.match_date, m.home_team, m.away_team, *form(m.home_team, m.match_date), *form(m.away_team, m.match_date)) for m in matches}
+    got = upkeep.report_form_guide(spark, store(name)).collect()
+    assert len(got) == len(expected) > 0 and set(map(tuple, got)) == expected
+
+
 def test_pages_follow_the_order_and_one_page_reads_one_file(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(page_index, "PAGES_PER_FILE", 3)
     feed, folder = tables(spark, store("odd"))[0], str(tmp_path)
