@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from league_olap.catalog import scratch
 from league_olap.operators.modules import ship_modules
 
 #: Text bytes that one call of a kernel gets, unless a single text is longer.
@@ -35,6 +36,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder that all executors share, and read from there."""
+    path = scratch(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def small_or_shuffled(df: DataFrame, row_bytes: int, rows: int | None = None) -> DataFrame:
     """``df`` marked for broadcast if its counted rows, at ``row_bytes`` each, stay within
     BROADCAST_BYTES; else unmarked, so that the join shuffles and adaptive execution

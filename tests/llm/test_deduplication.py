@@ -62,6 +62,15 @@ def test_line_runs_of_random_lines_against_every_window(texts):
     assert {x.row.doc_id: x.text for x in line_runs.remove_repeated_runs(texts(rows)).collect()} == expected
 
 
+def test_equal_windows_have_their_mark_at_the_same_line(texts):
+    rows = [(1, "\n".join("abcdeab")), (2, "\n".join("xxbcdey")), (3, "b"), (4, None)]
+    found = {r._key: r.windows for r in line_runs.marked_windows(texts(rows), run_lines=3, run_words=50).collect()}
+    assert [w.at for w in found[1]] == [w.at for w in found[2]] == [0, 1, 2, 3, 4] and not found[3] and not found[4]
+    for one, other in ((found[1][at], found[2][at + 1]) for at in (1, 2)):
+        assert one.content == other.content and one.mark.hash == other.mark.hash
+        assert one.mark.place - one.at == other.mark.place - other.at in (0, 1, 2)
+
+
 def test_line_runs_of_an_empty_table(texts):
     assert line_runs.remove_repeated_runs(texts([])).count() == 0
 
