@@ -44,17 +44,21 @@ def marked_windows(docs: DataFrame, *, run_lines: int, run_words: int, key: str
 
     def of_lines(n: int):
         def long_enough(i):
-            return F.aggregate(F.slice("lines.words", i, n), F.lit(0), lambda total, words: total + words) >= run_words
+            return F.aggregate(F.slice("words", i, n), F.lit(0), lambda total, words: total + words) >= run_words
 
         def marked(i):
             mark = F.array_min(F.slice("marks", i, n))
-            return F.struct((i - 1).alias("at"), F.lit(n).alias("n"), mark.alias("mark"), F.xxhash64(F.slice("lines.hash", i, n)).alias("content"))
+            return F.struct((i - 1).alias("at"), F.lit(n).alias("n"), mark.alias("mark"), F.xxhash64(F.slice("hashes", i, n)).alias("content"))
 
         starts = F.when(F.size("lines") >= n, F.sequence(F.lit(1), F.size("lines") - n + 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts if n == run_lines else F.filter(starts, long_enough), marked)
 
     lines = docs.select(*_keyed(docs, key, text), F.transform(F.split(text, LINE_BREAK), measured).alias("lines"))
-    lines = lines.select("*", F.arrays_zip("lines.hash", "lines.place").alias("marks"))
+    # Columns of their own, so that a window doesn't take the hashes of the whole text apart again.
+    lines = lines.select(
+        "*", F.transform("lines", lambda x: x["hash"]).alias("hashes"), F.transform("lines", lambda x: x["words"]).alias("words"),
+        F.transform("lines", lambda x: F.struct(x["hash"], x["place"])).alias("marks"),
+    )
     return lines.select(*DOCUMENT, F.concat(*(of_lines(n) for n in range(1, run_lines + 1))).alias("windows"))
 
 
@@ -66,9 +70,10 @@ def repeated_windows(docs: DataFrame, *, run_lines: int = 3, run_words: int = 50
     Shared marks, the windows around them and first places are written, as Spark then knows their
     sizes: it broadcasts small ones, and splits common lines among tasks where it has to shuffle."""
     found = marked_windows(docs, run_lines=run_lines, run_words=run_words, key=key, text=text)
-    marks = found.select(F.inline(F.array_distinct("windows.mark"))).groupBy(F.col("hash").alias("mark")).agg(F.count(F.lit(1)).alias("places"))
+    # The outer forms of inline: for the others, Spark works out all windows once more to filter texts without any.
+    marks = found.select(F.inline_outer(F.array_distinct("windows.mark"))).groupBy(F.col("hash").alias("mark")).agg(F.count(F.lit(1)).alias("places"))
     shared = stored(marks.where(F.col("places") > 1).select("mark"), "shared-marks")
-    single = found.select(*DOCUMENT, F.inline("windows")).select(*DOCUMENT, "at", "n", F.col("mark.hash").alias("mark"), "content")
+    single = found.select(*DOCUMENT, F.inline_outer("windows")).select(*DOCUMENT, "at", "n", F.col("mark.hash").alias("mark"), "content")
     windows = stored(single.join(shared, "mark", "left_semi").drop("mark"), "marked-windows")
     place = F.struct(*DOCUMENT, "at")
     first = (
