@@ -45,6 +45,23 @@ class Snapshot:
         return self._frames[name]
 
 
+class CopiedSnapshot(Snapshot):
+    """Copies each feed to the shared folder when it is first used. However many datasets derive
+    from a feed, its source is read once. ``paths`` are the copies, for the caller to remove."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.paths: list[str] = []
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._frames:
+            path = scratch(self.spark, name)
+            super().__getitem__(name).write.parquet(path)
+            self.paths.append(path)
+            self._frames[name] = self.spark.read.parquet(path)
+        return self._frames[name]
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``."""
     configured = spark.conf.get("spark.checkpoint.dir", None)

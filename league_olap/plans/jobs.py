@@ -99,12 +99,13 @@ class StarSchema:
 def build_star_schema(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the three dimensions, both facts, the team-month aggregate and both mapped
     match sets. Dimensions and the match fact come first; the datasets built on them
-    read their written files, so every dataset derives from the same snapshot."""
-    snap = catalog.Snapshot(spark, root)
+    read their written files, so every dataset derives from the same snapshot. Each feed
+    is read once, into a copy that goes when all is written."""
+    snap = catalog.CopiedSnapshot(spark, root)
     out = target or _dir(spark, root, "model")
     derived = StarSchema.from_feeds(snap)
     written = StarSchema.from_folder(spark, out)
-    return _write_all(
+    counts = _write_all(
         spark,
         out,
         [
@@ -118,6 +119,9 @@ def build_star_schema(spark: SparkSession, root: str, target: str | None = None)
             ("matches_mapped", lambda: model.matches_mapped(written.fact_matches, snap["alias_feed"], written.dim_teams)),
         ],
     )
+    for path in snap.paths:
+        sinks.remove_own_folder(spark, path)
+    return counts
 
 
 REPORT_NAMES = (

@@ -8,6 +8,7 @@ import uuid
 
 import pytest
 
+from league_olap import catalog
 from league_olap.plans import jobs
 from tests.conftest import store
 
@@ -42,3 +43,11 @@ def test_finished_run_starts_a_new_one(spark, tmp_path):
     marker = jobs._marker(jobs._dir(spark, root, "nightly", "2026-05-01"), jobs.LAST_STEP)
     spark.createDataFrame([(1,)], "x int").write.parquet(marker)
     assert jobs.default_run_id(spark, root, now) == "2026-05-01T030405"
+
+
+def test_a_copied_feed_is_read_from_its_copy(spark):
+    snap = catalog.CopiedSnapshot(spark, store("odd"))
+    copy, source = snap["team_feed"], catalog.read_table(spark, store("odd"), "team_feed")
+    assert snap["team_feed"] is copy and len(snap.paths) == 1
+    assert all(snap.paths[0] in name for name in copy.inputFiles())
+    assert copy.schema == source.schema and copy.exceptAll(source).isEmpty() and source.exceptAll(copy).isEmpty()
