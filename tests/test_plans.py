@@ -6,7 +6,9 @@ from __future__ import annotations
 import contextlib
 import io
 
-from league_olap.plans import runs
+import pytest
+
+from league_olap.plans import runs, upkeep
 from tests.conftest import as_rows, assert_same_multiset, store
 
 
@@ -59,3 +61,12 @@ def test_lookups_without_broadcast_give_the_same_rows(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert_same_multiset(shuffled, broadcast)
+
+
+@pytest.mark.parametrize(
+    ("query", "times"),
+    [(upkeep.report_form_guide, 3)],
+)
+def test_current_records_are_not_worked_out_to_find_team_names(spark, query, times):
+    plan = query(spark, store("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(struct(fetched_at") <= times
