@@ -282,3 +282,14 @@ def test_failed_swap_keeps_the_merged_copy(spark):
     assert sinks.exists(spark, staging)
     merge._swap_in(spark, staging, lambda: None)
     assert not sinks.exists(spark, staging)
+
+
+def test_pages_with_many_copies_need_no_count_of_copies(spark, monkeypatch):
+    monkeypatch.setattr(ordinal, "spread_copies", lambda *a: 1 / 0)
+    rows = [(5, "same \"text\" %s")] * 700 + [(i % 40, None if i % 3 == 0 else f"v{i % 7}") for i in range(813)]
+    df = spark.createDataFrame(rows, "id int, v string").repartition(6)
+    pages = sorted(paging.json_pages(df, [F.col("id").asc(), F.col("v").asc_nulls_first()], 10).collect(), key=lambda r: r.page_no)
+    docs = [json.loads(p.doc) for p in pages]
+    assert [p.page_no for p in pages] == list(range(1, 153))
+    assert [(d["offset"], d["count"], d["has_more"]) for d in docs] == [(10 * i, 10 if i < 151 else 3, i < 151) for i in range(152)]
+    assert [(x["id"], x["v"]) for d in docs for x in d["items"]] == sorted(rows, key=lambda r: (r[0], r[1] or ""))
