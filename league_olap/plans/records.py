@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from league_olap.functions import birth_date
 from league_olap.operators.merge import latest_by_key
+from league_olap.operators.mirror import mirror
 from league_olap.plans import model, resolver
 
 DELIVERY_ORDER = ["fetched_at", "doc_id", "pos"]
@@ -65,7 +66,9 @@ def match_source_diff(matches: DataFrame, match_table: DataFrame, aliases: DataF
     both = side(current_fact(matches), True, "match_date", "ft_home", "ft_away").unionByName(
         side(match_table, False, "match_date", "home_team_goal", "away_team_goal")
     )
-    compared = with_club_names(both, ["home_team", "away_team"], aliases, dims).groupBy(*key).agg(
+    tabled = mirror(match_table, [[F.col("home_team").alias("raw_name")], [F.col("away_team").alias("raw_name")]])
+    names = resolver.feed_names(matches).unionByName(tabled)
+    compared = with_club_names(both, ["home_team", "away_team"], aliases, dims, names).groupBy(*key).agg(
         F.sort_array(F.collect_set(F.when(F.col("in_feed"), F.col("score")))).alias("feed_scores"),
         F.sort_array(F.collect_set(F.when(~F.col("in_feed"), F.col("score")))).alias("table_scores"),
         F.bool_or("in_feed").alias("fed"),
