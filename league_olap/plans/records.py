@@ -96,7 +96,7 @@ def head_to_head(matches: DataFrame, aliases: DataFrame, dims: DataFrame) -> Dat
         F.sum("ft_home").alias("home_goals"),
         F.sum("ft_away").alias("away_goals"),
     )
-    named = with_club_names(met, ["home_team", "away_team"], aliases, dims).where(F.col("home_team") != F.col("away_team"))
+    named = with_club_names(met, ["home_team", "away_team"], aliases, dims, resolver.feed_names(matches)).where(F.col("home_team") != F.col("away_team"))
     home_first = F.col("home_team") < F.col("away_team")
 
     def of_side(what: str, first: bool):

@@ -65,7 +65,7 @@ def test_lookups_without_broadcast_give_the_same_rows(spark):
 
 @pytest.mark.parametrize(
     ("query", "times"),
-    [(runs.match_source_diff, 1), (upkeep.report_form_guide, 3)],
+    [(runs.match_source_diff, 1), (runs.report_head_to_head, 1), (upkeep.report_form_guide, 3)],
 )
 def test_current_records_are_not_worked_out_to_find_team_names(spark, query, times):
     plan = query(spark, store("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
