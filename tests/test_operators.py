@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import pathlib
 import random
 
 import pytest
@@ -293,3 +294,23 @@ def test_pages_with_many_copies_need_no_count_of_copies(spark, monkeypatch):
     assert [p.page_no for p in pages] == list(range(1, 153))
     assert [(d["offset"], d["count"], d["has_more"]) for d in docs] == [(10 * i, 10 if i < 151 else 3, i < 151) for i in range(152)]
     assert [(x["id"], x["v"]) for d in docs for x in d["items"]] == sorted(rows, key=lambda r: (r[0], r[1] or ""))
+
+
+def test_sorted_rows_are_stored_packed(spark):
+    def stored() -> int:
+        folder = pathlib.Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return sum(f.stat().st_size for f in folder.rglob("part-*"))
+
+    df = spark.range(40_000).selectExpr("id", "concat('a club of some town ', id % 50) AS home", "concat('another club ', id % 70) AS away")
+    before = stored()
+    pages = paging.json_pages(df, [F.col("id").asc()])
+    assert stored() - before < 40_000 * 20
+    assert pages.count() == 1600
+
+
+def test_pages_that_span_several_partitions(spark):
+    df = spark.range(90).selectExpr("id", "id * 2 AS v").repartition(4)
+    packs = with_ordinal(df, [F.col("id").asc()], "o", num_partitions=40).collect()
+    assert [r.o for r in sorted(packs)] == list(range(1, 91))
+    pages = sorted(paging.json_pages(df, [F.col("id").asc()], 40).collect())
+    assert [[x["id"] for x in json.loads(p.doc)["items"]] for p in pages] == [list(range(40)), list(range(40, 80)), list(range(80, 90))]
