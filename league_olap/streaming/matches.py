@@ -11,7 +11,7 @@
   late deliveries are never dropped, and the state holds one entry per team-month (or
   per team), which grows with the league, not with the number of matches.
 * ``current_standings``: a league table in which corrections take back earlier results. Its
-  state holds the latest delivery of each match record.
+  state holds the latest delivery of each match record, for groups of records.
 """
 
 from __future__ import annotations
@@ -19,7 +19,9 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -169,29 +171,57 @@ def season_standings(
 
 
 _DELIVERY = ["fetched", "doc_id", "pos"]
-_RESULT = ["team1", "team2", "home", "away"]
+_RECORD = ["record_id", *_DELIVERY, "team1", "team2", "home", "away"]
+_SUMS = ["matches_played", "total_points", "goal_diff"]
 _CHANGE = "team_name string, matches_played long, total_points long, goal_diff long"
 
+# Records share their state in this many groups, so that Python is called for each group, not for each match.
+RECORD_GROUPS = 1024
 
-def _sides(result: tuple, sign: int) -> list[tuple]:
-    """What a result adds to its two teams, or takes from them; nothing without both goals (-1)."""
-    team1, team2, home, away = result
-    if min(home, away) < 0:
-        return []
-    return [(team, sign, sign * (3 * (own > other) + (own == other)), sign * (own - other)) for team, own, other in ((team1, home, away), (team2, away, home))]
+
+def _sides(results: pd.DataFrame, sign: int) -> list[pd.DataFrame]:
+    """What results add to their teams, or take from them; nothing without both goals (-1)."""
+    full = results[(results["home"] >= 0) & (results["away"] >= 0)]
+    sides = []
+    for team, own, other in (("team1", full["home"], full["away"]), ("team2", full["away"], full["home"])):
+        points = 3 * (own > other) + (own == other)
+        sides.append(pd.DataFrame({"team_name": full[team], "matches_played": sign, "total_points": sign * points, "goal_diff": sign * (own - other)}))
+    return sides
+
+
+def _latest(deliveries: pd.DataFrame) -> pd.DataFrame:
+    return deliveries.sort_values(_DELIVERY, kind="stable").drop_duplicates("record_id", keep="last")
 
 
 def _changed_results(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The state of a match record is its latest delivery. A later one takes back what the one
-    before had added to either team; earlier ones and copies change nothing."""
-    before = state.get if state.exists else None
-    columns = _DELIVERY + _RESULT
-    latest = max((row for part in parts for row in part[columns].itertuples(index=False, name=None)), key=lambda row: row[:3])
-    if before is None or latest[:3] > tuple(before[:3]):
-        state.update(latest)
-        if before is None or latest[3:] != tuple(before[3:]):
-            changes = ([] if before is None else _sides(before[3:], -1)) + _sides(latest[3:], 1)
-            yield pd.DataFrame(changes, columns=["team_name", "matches_played", "total_points", "goal_diff"])
+    """The state of a group is the latest delivery of each of its match records. A later one takes back
+    what the one before had added to either team; earlier ones and copies change nothing."""
+    arrived = _latest(pd.concat([_latest(part[_RECORD]) for part in parts]))
+    if state.exists:
+        before = pa.ipc.open_stream(state.get[0]).read_pandas()
+        # Of equal deliveries the one in the state stays.
+        known = pd.concat([arrived.assign(new=True), before.assign(new=False)], ignore_index=True)
+        latest = _latest(known)
+        added = latest[latest["new"]]
+        taken = before[before["record_id"].isin(added["record_id"])]
+        latest = latest[_RECORD]
+    else:
+        latest = added = arrived
+        taken = arrived.iloc[:0]
+    if len(added):
+        table = pa.Table.from_pandas(latest, schema=_STATE, preserve_index=False)
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, _STATE, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write_table(table)
+        state.update((out.getvalue().to_pybytes(),))
+        changes = pd.concat(_sides(taken, -1) + _sides(added, 1)).groupby("team_name", dropna=False, as_index=False)[_SUMS].sum()
+        yield changes[changes[_SUMS].any(axis=1)].astype({"team_name": object}).replace({"team_name": {np.nan: None}})
+
+
+_STATE = pa.schema(
+    [("record_id", pa.string()), ("fetched", pa.int64()), ("doc_id", pa.int64()), ("pos", pa.int32()),
+     ("team1", pa.string()), ("team2", pa.string()), ("home", pa.int32()), ("away", pa.int32())]
+)
 
 
 def current_standings(
@@ -213,16 +243,19 @@ def current_standings(
     is repeated after a stop isn't added twice. Names are resolved in those few totals only."""
     ft = F.col("score.ft")
     goals = [F.when(F.get(ft, 0).isNotNull() & F.get(ft, 1).isNotNull(), F.get(ft, i)).otherwise(-1) for i in (0, 1)]
+    # A missing mark of a delivery counts as the earliest.
+    fetched = F.unix_micros(F.col("fetched_at").cast("timestamp"))
+    delivery = [F.coalesce(c, F.lit(least).cast(kind)).alias(name) for name, c, least, kind in (
+        ("fetched", fetched, -(1 << 63), "long"), ("doc_id", F.col("doc_id"), -(1 << 63), "long"), ("pos", F.col("pos"), -(1 << 31), "int"))]
     deliveries = _reader(spark, source, schemas.MATCH_FEED, max_files_per_trigger).select(
-        "record_id", F.unix_micros(F.col("fetched_at").cast("timestamp")).alias("fetched"), "doc_id", "pos", "team1", "team2", goals[0].alias("home"), goals[1].alias("away")
+        F.pmod(F.xxhash64("record_id"), F.lit(RECORD_GROUPS)).alias("record_group"),
+        "record_id", *delivery, "team1", "team2", goals[0].alias("home"), goals[1].alias("away"),
     )
     ship_modules(spark.sparkContext)
-    state = "fetched long, doc_id long, pos int, team1 string, team2 string, home int, away int"
-    changes = deliveries.groupBy("record_id").applyInPandasWithState(_changed_results, _CHANGE, state, "update", GroupStateTimeout.NoTimeout)
-    sums = ["matches_played", "total_points", "goal_diff"]
+    changes = deliveries.groupBy("record_group").applyInPandasWithState(_changed_results, _CHANGE, "latest binary", "update", GroupStateTimeout.NoTimeout)
 
     def summed(df: DataFrame) -> DataFrame:
-        return df.groupBy("team_name").agg(*(F.sum(c).alias(c) for c in sums))
+        return df.groupBy("team_name").agg(*(F.sum(c).alias(c) for c in _SUMS))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         totals = merge.read_version(batch.sparkSession, totals_target)
