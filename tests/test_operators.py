@@ -314,3 +314,15 @@ def test_pages_that_span_several_partitions(spark):
     assert [r.o for r in sorted(packs)] == list(range(1, 91))
     pages = sorted(paging.json_pages(df, [F.col("id").asc()], 40).collect())
     assert [[x["id"] for x in json.loads(p.doc)["items"]] for p in pages] == [list(range(40)), list(range(40, 80)), list(range(80, 90))]
+
+
+def test_a_new_state_is_written_bucket_by_bucket(spark, tmp_path):
+    target = tmp_path / "state"
+    target.mkdir()
+    (target / "_temporary").mkdir()  # left by a first write that failed
+    df = spark.range(3000).selectExpr("concat('r', id % 2000) AS record_id", "id AS doc_id").repartition(8)
+    state = merge.upsert(spark, df, str(target), "record_id", ["doc_id"])
+    assert sorted(r.doc_id for r in state.collect()) == list(range(1000, 3000))
+    folders = [f for f in target.iterdir() if f.is_dir() and f.name[0] not in "_."]
+    assert len(folders) == merge._default_buckets(spark)
+    assert all(len(list(f.glob("*.parquet"))) == 1 for f in folders)
