@@ -218,6 +218,12 @@ def test_latest_by_key_any_split_any_order(spark, tmp_path):
         assert state.count() == 3
 
 
+def test_latest_by_key_sorts_each_row_once(spark):
+    df = spark.range(100).selectExpr("CAST(id % 90 AS STRING) AS key", "id AS at", "'x' AS v")
+    plan = merge.latest_by_key(df, "key", ["at"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [") == 1 and plan.count("Exchange ") == 1
+
+
 def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     schema = "record_id string, doc_id int, pos int, v string"
     target = str(tmp_path / "state")
