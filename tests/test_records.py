@@ -82,6 +82,12 @@ def test_history_of_the_store_and_its_second_run(spark):
         assert sorted(map(repr, map(tuple, runs.match_record_history(spark, root).collect()))) == sorted(map(repr, expected))
 
 
+def test_log_of_deliveries_is_stored_like_other_tables(spark):
+    runs.match_record_history(spark, store("odd"))
+    log = spark.read.parquet(f"{runs.catalog.warehouse(spark, store('odd'))}/state/match_deliveries")
+    assert any(".zstd." in name for name in log.inputFiles())
+
+
 def test_players_keep_their_latest_readable_values(spark):
     schema = "player_api_id long, player_fifa_api_id long, player_name string, birthday string, height double, weight double, fetched_at timestamp_ntz, doc_id long, pos int"
     rows = [
