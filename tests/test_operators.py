@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from league_olap import catalog
-from league_olap.operators import audit, merge, olap, ordinal, paging, sinks
+from league_olap.operators import audit, merge, olap, ordinal, paging, shuffles, sinks
 from league_olap.operators.ordinal import rank_columns, with_ordinal
 from tests.conftest import as_rows
 
@@ -218,6 +218,15 @@ def test_latest_by_key_any_split_any_order(spark, tmp_path):
         assert state.count() == 3
 
 
+def test_large_jobs_start_with_many_parts(spark):
+    def parts():
+        return spark.range(9).repartitionByRange("id")._jdf.queryExecution().executedPlan().toString()
+
+    with shuffles.fine_parts(spark):
+        assert f", {shuffles.PARTS})" in parts()
+    assert f", {shuffles.PARTS})" not in parts()
+
+
 def test_latest_by_key_sorts_each_row_once(spark):
     df = spark.range(100).selectExpr("CAST(id % 90 AS STRING) AS key", "id AS at", "'x' AS v")
     plan = merge.latest_by_key(df, "key", ["at"])._jdf.queryExecution().executedPlan().toString()

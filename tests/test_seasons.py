@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from league_olap import catalog
+from league_olap.operators import ordinal
 from league_olap.plans import match_sync, model, page_index, records, seasons, upkeep
 from tests.conftest import store
 
@@ -111,3 +113,13 @@ def test_pages_follow_the_order_and_one_page_reads_one_file(spark, tmp_path, mon
         assert page_index.page_after(spark, folder, *ordered[place]) == (place + 1) // 25 + 1
     assert page_index.page_after(spark, folder, *ordered[-1]) is None
     assert page_index.write_pages(fact.limit(0), str(tmp_path / "none")).count() == 0
+
+
+def test_a_pack_at_the_border_of_two_files_gives_each_its_rows():
+    packs = [p.append_column("first", pa.array([30])) for p in ordinal._pack(iter([pa.RecordBatch.from_pydict({"x": list(range(60))})]))]
+    got = []
+    for number in (0, 1):
+        [rows] = page_index._rows_of_file(50)(p.append_column("file_no", pa.array([number])) for p in packs)
+        got.append(rows.to_pydict())
+    assert [g["x"] for g in got] == [list(range(20)), list(range(20, 60))]
+    assert got[1]["_nth"] == list(range(50, 90)) and got[1]["page_no"] == [3] * 25 + [4] * 15 and set(got[1]["file_no"]) == {1}
