@@ -9,7 +9,7 @@ import uuid
 import pytest
 
 from league_olap import catalog
-from league_olap.plans import jobs
+from league_olap.plans import jobs, model
 from tests.conftest import store
 
 STEPS = {"land_feeds", "ingest_feeds", "load_sources", "build_star_schema", "refresh_reports", "publish"}
@@ -51,3 +51,11 @@ def test_a_copied_feed_is_read_from_its_copy(spark):
     assert snap["team_feed"] is copy and len(snap.paths) == 1
     assert all(snap.paths[0] in name for name in copy.inputFiles())
     assert copy.schema == source.schema and copy.exceptAll(source).isEmpty() and source.exceptAll(copy).isEmpty()
+
+
+def test_only_the_columns_in_use_are_copied(spark):
+    copy = catalog.CopiedSnapshot(spark, store("odd"), {"match_feed": ["date", "round"]})["match_feed"]
+    source = catalog.read_table(spark, store("odd"), "match_feed")
+    assert copy.columns == ["date", "round"] and copy.count() == source.count()
+    days = model.dim_calendar(model.fact_matches(source))
+    assert sorted(map(repr, days.collect())) == sorted(map(repr, model.dim_calendar(source).collect()))
