@@ -9,6 +9,7 @@ import uuid
 import pytest
 
 from league_olap import catalog
+from league_olap.operators import shuffles
 from league_olap.plans import jobs, model
 from tests.conftest import store
 
@@ -59,3 +60,17 @@ def test_only_the_columns_in_use_are_copied(spark):
     assert copy.columns == ["date", "round"] and copy.count() == source.count()
     days = model.dim_calendar(model.fact_matches(source))
     assert sorted(map(repr, days.collect())) == sorted(map(repr, model.dim_calendar(source).collect()))
+
+
+def test_steps_leave_no_shuffled_files_behind(spark, monkeypatch):
+    seen = []
+
+    def first_step(*args):
+        seen.append(spark.conf.get(shuffles.DROP_FILES))
+        raise RuntimeError("stop here")
+
+    before = spark.conf.get(shuffles.DROP_FILES, None)
+    monkeypatch.setattr(jobs.runs, "fetch_feed_documents", first_step)
+    with pytest.raises(RuntimeError, match="stop here"):
+        jobs.nightly_refresh(spark, store("sf0.001"), f"test-{uuid.uuid4().hex}")
+    assert seen == ["true"] and spark.conf.get(shuffles.DROP_FILES, None) == before
