@@ -93,6 +93,29 @@ def test_symbol_probabilities_sum_to_one():
     assert math.isclose(np.exp(network.log_probability(state, symbols).astype(float)).sum(), 1, rel_tol=1e-4)
 
 
+def test_places_without_a_symbol_score_nothing_among_many_rows():
+    r = np.random.default_rng(4)
+    class_share, word_share = (r.dirichlet(np.full(n, 0.1), size) + 1e-9 for n, size in ((recurrent_lm.CLASSES, 1), (recurrent_lm.CLASS_WORDS, recurrent_lm.WORD_CLASSES)))
+    network = recurrent_lm.Network.fresh(class_share[0], word_share)
+    states = r.normal(size=(1500, recurrent_lm.STATE)).astype(np.float32)
+    target = np.where(np.arange(1500) % 3, r.integers(0, recurrent_lm.CLASS_WORDS, 1500), r.integers(-1, recurrent_lm.FREQUENT + recurrent_lm.ENDINGS, 1500))
+    target[::7] = -1
+
+    def plain(state: np.ndarray, symbol: int) -> float:
+        def log_share(weights: np.ndarray, bias: np.ndarray, choice: int) -> float:
+            logits = state.astype(float) @ weights + bias
+            return logits[choice] - np.log(np.exp(logits).sum())
+
+        if symbol < 0:
+            return 0.0
+        if symbol >= recurrent_lm.FREQUENT:
+            return log_share(network.p["c"], network.p["cb"], symbol - recurrent_lm.FREQUENT + recurrent_lm.WORD_CLASSES)
+        k, word = divmod(symbol, recurrent_lm.CLASS_WORDS)
+        return log_share(network.p["c"], network.p["cb"], k) + log_share(network.p["w"][k], network.p["wb"][k], word)
+
+    assert np.allclose(network.log_probability(states, target), [plain(*x) for x in zip(states, target.tolist(), strict=True)], atol=1e-4)
+
+
 def test_gradients_match_differences():
     r = np.random.default_rng(5)
     network = recurrent_lm.Network.fresh(np.full(recurrent_lm.CLASSES, 1 / recurrent_lm.CLASSES), np.full((recurrent_lm.WORD_CLASSES, recurrent_lm.CLASS_WORDS), 1 / recurrent_lm.CLASS_WORDS))
